@@ -128,17 +128,25 @@ FROM crime GROUP BY ALL HAVING count(*) >= 2
 """
 
 
-def approx_distinct_locations(crimes: DataFrame, relative_sd: float = 0.005) -> DataFrame:
-    """``borough, n_locations``: estimated distinct (coord_x, coord_y) pairs per borough.
-
-    HyperLogLog++ keeps a fixed-size sketch per borough per task (64 KiB at
-    the default 0.5% relative error), so a borough holding a third of the rows
-    costs no more memory than a small one.
+def approx_distinct_locations(crimes: DataFrame, relative_sd: float | None = None) -> DataFrame:
+    """``borough, n_locations``: distinct (coord_x, coord_y) pairs per borough.
+
+    By default the count is exact, in two aggregation steps: distinct
+    (borough, x, y) triples (deduplicated inside each task before the
+    shuffle, so the shuffle is bounded by the number of distinct locations,
+    not rows), then a count per borough.  Locations are bounded by the map,
+    so this stays cheap as rows grow, and its error is zero.  With
+    ``relative_sd`` set, a HyperLogLog++ sketch of that relative error is
+    used instead: fixed memory per borough and task, no shuffle of locations.
     """
     rows = crimes.where(F.col("borough").isNotNull() & F.col("coord_x").isNotNull()
                         & F.col("coord_y").isNotNull())
+    if relative_sd is None:
+        return (rows.select("borough", "coord_x", "coord_y").distinct()
+                .groupBy("borough").agg(F.count(F.lit(1)).alias("n_locations")))
+    location = F.col("coord_x").cast("long") * F.lit(1 << 32) + F.col("coord_y").cast("long")
     return rows.groupBy("borough").agg(
-        F.approx_count_distinct(F.struct("coord_x", "coord_y"), relative_sd).cast("long").alias("n_locations"))
+        F.approx_count_distinct(location, relative_sd).cast("long").alias("n_locations"))
 
 
 def approx_top_crimes(crimes: DataFrame, descriptions: DataFrame, share: float = 0.01) -> DataFrame:

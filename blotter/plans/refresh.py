@@ -37,8 +37,7 @@ def daily_refresh(docs: DataFrame, entries: DataFrame, descriptions: DataFrame,
     spark = docs.sparkSession
     new_docs = docs if since is None else docs.where(F.col("modified_at") > F.lit(since))
     checked_docs = check_documents(new_docs, year)
-    checked_docs.select("path", "content", "modified_at", "doc", "reason", "header_date") \
-        .write.parquet(f"{work_path}/documents")
+    checked_docs.drop("content").write.parquet(f"{work_path}/documents")
     staged_docs = spark.read.parquet(f"{work_path}/documents")
     quarantine_rows(staged_docs).write.mode("append").parquet(f"{quarantine_path}/documents")
     doc_rows = imported_rows(crime_elements(staged_docs), descriptions, jurisdictions).drop("path")

@@ -175,3 +175,36 @@ def test_documents_agree_with_plain_reading(spark, data_dir, folder):
     pos = collections.Counter((r.path, r.date, r.borough) for r in ingest.import_days_positional(docs, d, j).collect())
     want_pos = collections.Counter((p, e[1], e[2]) for p, c in plain.items() for e in brute.positional_elements(c))
     assert pos == want_pos
+
+
+def test_batch_summary_and_unresolved_labels_agree_with_plain_reading(spark, data_dir):
+    path = f"{data_dir}/sf0.01"
+    docs = spark.read.parquet(f"{path}/day_documents.parquet")
+    d = spark.read.parquet(f"{path}/crime_description.parquet")
+    j = spark.read.parquet(f"{path}/jurisdiction.parquet")
+    labels = {(r.description, r.desc_specificity) for r in d.collect()}
+    names = {r.name for r in j.collect()}
+    files, crimes_, unk_d, unk_j = (collections.Counter() for _ in range(4))
+    unresolved = collections.defaultdict(lambda: [0, set()])
+    for r in docs.collect():
+        why, header, _ = brute.check(r.content)
+        if why is not None:
+            continue
+        files[header] += 1
+        for _, day, _, desc, spec, juris in brute.elements(r.content):
+            crimes_[day] += 1
+            if (desc, spec) not in labels:
+                unk_d[day] += 1
+                entry = unresolved[("description", desc, spec)]
+                entry[0] += 1
+                entry[1].add(r.path)
+            if juris not in names:
+                unk_j[day] += 1
+                entry = unresolved[("jurisdiction", juris, None)]
+                entry[0] += 1
+                entry[1].add(r.path)
+    want = sorted((day, files[day], crimes_[day], unk_d[day], unk_j[day]) for day in files)
+    assert sorted(rows_of(ingest.import_batch_summary(docs, d, j))) == want
+    got = {(r.kind, r.label, r.specificity): (r.n_rows, r.n_files)
+           for r in ingest.unresolved_document_labels(docs, d, j).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in unresolved.items()}
