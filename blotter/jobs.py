@@ -70,6 +70,10 @@ def crime_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return counts.crime_source_mix(Tables(spark, folder).crime)
 
 
+def weekday_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.weekday_counts(Tables(spark, folder).crime)
+
+
 # Reports -------------------------------------------------------------------
 
 def daily_report(spark: SparkSession, folder: str, day: dt.date = REPORT_DAY) -> DataFrame:

@@ -199,3 +199,17 @@ SELECT CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month,
   count(*) AS n
 FROM crime_days WHERE day IS NOT NULL GROUP BY ALL
 """
+
+
+def weekday_counts(crimes: DataFrame) -> DataFrame:
+    """``year, weekday, n``: crimes per year and ISO weekday (1 Monday .. 7 Sunday)."""
+    return (dated(crimes)
+            .groupBy(F.year("day").alias("year"), (F.weekday("day") + 1).alias("weekday"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+WEEKDAY_COUNTS_SQL = f"""
+WITH {CRIME_DAYS_SQL}
+SELECT CAST(year(day) AS INTEGER) AS year, CAST(isodow(day) AS INTEGER) AS weekday, count(*) AS n
+FROM crime_days WHERE day IS NOT NULL GROUP BY ALL
+"""
