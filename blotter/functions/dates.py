@@ -44,11 +44,15 @@ def with_day(crimes: DataFrame, name: str = "day") -> DataFrame:
     """Add the crime's day as a DATE column.
 
     A typed crime table (``date`` already a DATE) is used as is, which keeps
-    date filters pushable to the scan; a stored table has its text parsed.
+    date filters pushable to the Parquet scan.  A stored table has its text
+    parsed once per row: the parse is produced by a one-element generator,
+    because Catalyst pushes filters on a projected column below the
+    projection and would repeat the parse in every filter conjunct.
     """
     if isinstance(crimes.schema["date"].dataType, T.DateType):
         return crimes.withColumn(name, F.col("date"))
-    return crimes.withColumn(name, parse_day_text(F.col("date")))
+    columns = [F.col(c) for c in crimes.columns if c != name]
+    return crimes.select(*columns, F.explode(F.array(parse_day_text(F.col("date")))).alias(name))
 
 
 def day_text(day: Column) -> Column:
