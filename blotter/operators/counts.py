@@ -25,10 +25,25 @@ def dated(crimes: DataFrame) -> DataFrame:
     return with_day(crimes).where(F.col("day").isNotNull())
 
 
+def counted(crimes: DataFrame, *keys) -> DataFrame:
+    """``day, *keys, n``: rows counted per date text and keys, for rows that have a day.
+
+    A crime's day depends on its date text only, so rows are first counted
+    per (text, keys) - a partial aggregate in every task - and the text is
+    read once per group instead of once per row.  Callers re-aggregate with
+    ``sum("n")``.  On a typed table the day filters still reach the scan.
+    """
+    pre = crimes.groupBy("date", *keys).agg(F.count(F.lit(1)).alias("n"))
+    return with_day(pre).where(F.col("day").isNotNull()).drop("date")
+
+
+def _total() -> F.Column:
+    return F.sum("n").cast("long").alias("n")
+
+
 def crimes_per_day(crimes: DataFrame) -> DataFrame:
     """``date, n``: rows per day over every day on record."""
-    return (dated(crimes).groupBy(F.col("day").alias("date"))
-            .agg(F.count(F.lit(1)).alias("n")))
+    return counted(crimes).groupBy(F.col("day").alias("date")).agg(_total())
 
 
 CRIMES_PER_DAY_SQL = f"""
@@ -39,9 +54,8 @@ SELECT day AS date, count(*) AS n FROM crime_days WHERE day IS NOT NULL GROUP BY
 
 def daily_counts(crimes: DataFrame, descriptions: DataFrame, day: dt.date) -> DataFrame:
     """``borough, description, n``: one day's crimes by borough and category."""
-    rows = dated(crimes).where(F.col("day") == F.lit(day))
-    return (with_description(rows, descriptions)
-            .groupBy("borough", "description").agg(F.count(F.lit(1)).alias("n")))
+    rows = counted(crimes, "borough", "crime_description_id").where(F.col("day") == F.lit(day))
+    return with_description(rows, descriptions).groupBy("borough", "description").agg(_total())
 
 
 DAILY_COUNTS_SQL = f"""
@@ -55,9 +69,9 @@ GROUP BY c.borough, d.description
 
 def daily_counts_all_days(crimes: DataFrame, descriptions: DataFrame) -> DataFrame:
     """``date, borough, description, n`` for every day on record."""
-    return (with_description(dated(crimes), descriptions)
-            .groupBy(F.col("day").alias("date"), "borough", "description")
-            .agg(F.count(F.lit(1)).alias("n")))
+    rows = counted(crimes, "borough", "crime_description_id")
+    return (with_description(rows, descriptions)
+            .groupBy(F.col("day").alias("date"), "borough", "description").agg(_total()))
 
 
 DAILY_COUNTS_ALL_DAYS_SQL = f"""
@@ -72,7 +86,8 @@ GROUP BY c.day, c.borough, d.description
 def daily_counts_with_zeros(crimes: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """``date, n`` for every calendar day of ``year``, 0 on days without crimes."""
     start, end = year_range(year)
-    counts = crimes_per_day(dated(crimes).where(in_year(F.col("day"), year)).drop("day"))
+    counts = (counted(crimes).where(in_year(F.col("day"), year))
+              .groupBy(F.col("day").alias("date")).agg(_total()))
     spine = calendar_days(crimes.sparkSession, start, end - dt.timedelta(days=1))
     return (spine.join(counts, "date", "left")
             .select("date", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
@@ -89,7 +104,7 @@ SELECT days.date, coalesce(counts.n, 0)::BIGINT AS n FROM days LEFT JOIN counts
 def empty_days(crimes: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """``date``: the calendar days of ``year`` without any crime row."""
     start, end = year_range(year)
-    days = dated(crimes).where(in_year(F.col("day"), year)).select(F.col("day").alias("date"))
+    days = counted(crimes).where(in_year(F.col("day"), year)).select(F.col("day").alias("date"))
     spine = calendar_days(crimes.sparkSession, start, end - dt.timedelta(days=1))
     return spine.join(days, "date", "left_anti")
 
@@ -103,9 +118,8 @@ SELECT date FROM days WHERE date NOT IN (SELECT day FROM crime_days WHERE day IS
 
 def monthly_borough_counts(crimes: DataFrame) -> DataFrame:
     """``year, month, borough, n`` over the whole record."""
-    return (dated(crimes)
-            .groupBy(F.year("day").alias("year"), F.month("day").alias("month"), "borough")
-            .agg(F.count(F.lit(1)).alias("n")))
+    return (counted(crimes, "borough")
+            .groupBy(F.year("day").alias("year"), F.month("day").alias("month"), "borough").agg(_total()))
 
 
 MONTHLY_BOROUGH_COUNTS_SQL = f"""
@@ -117,9 +131,8 @@ FROM crime_days WHERE day IS NOT NULL GROUP BY ALL
 
 def category_counts_by_year(crimes: DataFrame, descriptions: DataFrame) -> DataFrame:
     """``year, description, n``; ids sharing a description merge."""
-    return (with_description(dated(crimes), descriptions)
-            .groupBy(F.year("day").alias("year"), "description")
-            .agg(F.count(F.lit(1)).alias("n")))
+    return (with_description(counted(crimes, "crime_description_id"), descriptions)
+            .groupBy(F.year("day").alias("year"), "description").agg(_total()))
 
 
 CATEGORY_COUNTS_BY_YEAR_SQL = f"""
@@ -132,9 +145,9 @@ WHERE c.day IS NOT NULL GROUP BY ALL
 
 def jurisdiction_counts(crimes: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """``year, jurisdiction_id, name, n``; ids sharing a name stay apart."""
-    return (with_jurisdiction(dated(crimes), jurisdictions)
+    return (with_jurisdiction(counted(crimes, "jurisdiction_id"), jurisdictions)
             .groupBy(F.year("day").alias("year"), "jurisdiction_id", F.col("jurisdiction").alias("name"))
-            .agg(F.count(F.lit(1)).alias("n")))
+            .agg(_total()))
 
 
 JURISDICTION_COUNTS_SQL = f"""
@@ -152,10 +165,10 @@ def crime_counts_rollup(crimes: DataFrame, descriptions: DataFrame) -> DataFrame
     tells a rolled-up NULL from a NULL borough value.  ``level`` names the
     deepest column present.
     """
-    rows = with_description(dated(crimes), descriptions).select(
-        F.year("day").alias("year"), F.month("day").alias("month"), "borough", "description")
+    rows = with_description(counted(crimes, "borough", "crime_description_id"), descriptions).select(
+        F.year("day").alias("year"), F.month("day").alias("month"), "borough", "description", "n")
     cube = (rows.rollup("year", "month", "borough", "description")
-            .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")))
+            .agg(_total(), F.grouping_id().alias("gid")))
     level = (F.when(F.col("gid") == 0, "description").when(F.col("gid") == 1, "borough")
              .when(F.col("gid") == 3, "month").when(F.col("gid") == 7, "year"))
     return (cube.where(F.col("gid") < 15)
@@ -184,10 +197,9 @@ def crime_source(coord_x, coord_y):
 
 def crime_source_mix(crimes: DataFrame) -> DataFrame:
     """``year, month, source, n``: import, entry, surveyed or missing coordinates."""
-    return (dated(crimes)
-            .groupBy(F.year("day").alias("year"), F.month("day").alias("month"),
-                     crime_source(F.col("coord_x"), F.col("coord_y")).alias("source"))
-            .agg(F.count(F.lit(1)).alias("n")))
+    sources = crimes.select("date", crime_source(F.col("coord_x"), F.col("coord_y")).alias("source"))
+    return (counted(sources, "source")
+            .groupBy(F.year("day").alias("year"), F.month("day").alias("month"), "source").agg(_total()))
 
 
 CRIME_SOURCE_MIX_SQL = f"""
@@ -203,9 +215,8 @@ FROM crime_days WHERE day IS NOT NULL GROUP BY ALL
 
 def weekday_counts(crimes: DataFrame) -> DataFrame:
     """``year, weekday, n``: crimes per year and ISO weekday (1 Monday .. 7 Sunday)."""
-    return (dated(crimes)
-            .groupBy(F.year("day").alias("year"), (F.weekday("day") + 1).alias("weekday"))
-            .agg(F.count(F.lit(1)).alias("n")))
+    return (counted(crimes)
+            .groupBy(F.year("day").alias("year"), (F.weekday("day") + 1).alias("weekday")).agg(_total()))
 
 
 WEEKDAY_COUNTS_SQL = f"""

@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import in_year
-from blotter.operators.counts import CRIME_DAYS_SQL, dated
+from blotter.operators.counts import CRIME_DAYS_SQL, counted
 from blotter.schema import DEFAULT_YEAR
 
 
 def daily_totals(crimes: DataFrame, year: int | None = DEFAULT_YEAR, by: tuple[str, ...] = ()) -> DataFrame:
     """``*by, date, n``: rows per day (of ``year``, or of every year when None)."""
-    rows = dated(crimes)
+    rows = counted(crimes, *by)
     if year is not None:
         rows = rows.where(in_year(F.col("day"), year))
-    return rows.groupBy(*by, F.col("day").alias("date")).agg(F.count(F.lit(1)).alias("n"))
+    return rows.groupBy(*by, F.col("day").alias("date")).agg(F.sum("n").cast("long").alias("n"))
 
 
 def _extremes() -> list:

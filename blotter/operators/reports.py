@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import in_month, in_year
-from blotter.operators.counts import CRIME_DAYS_SQL, dated
+from blotter.operators.counts import CRIME_DAYS_SQL, counted
 from blotter.operators.dimensions import broadcast_small, with_description, with_jurisdiction
 from blotter.schema import COMPAT_DESCRIPTION_ID_BOUND, DEFAULT_CATEGORY, DEFAULT_YEAR
 
@@ -23,6 +23,10 @@ def _count() -> F.Column:
     return F.count(F.lit(1)).alias("n")
 
 
+def _total() -> F.Column:
+    return F.sum("n").cast("long").alias("n")
+
+
 def category_descriptions(descriptions: DataFrame, category: str) -> DataFrame:
     """Description rows whose category equals ``category`` ignoring case."""
     return descriptions.where(F.lower("description") == category.lower())
@@ -33,11 +37,13 @@ def daily_report(crimes: DataFrame, descriptions: DataFrame, jurisdictions: Data
     """``borough, description, desc_specificity, jurisdiction`` for one day.
 
     One row per crime row whose both ids exist, repeats kept, ordered by
-    borough then labels.
+    borough then labels.  Identical rows are counted first and expanded
+    back after the joins, so the joins see one row per distinct crime.
     """
-    rows = dated(crimes).where(F.col("day") == F.lit(day))
+    rows = counted(crimes, "borough", "crime_description_id", "jurisdiction_id").where(F.col("day") == F.lit(day))
     rows = with_jurisdiction(with_description(rows, descriptions), jurisdictions)
-    return (rows.select("borough", "description", "desc_specificity", "jurisdiction")
+    item = F.struct("borough", "description", "desc_specificity", "jurisdiction")
+    return (rows.select(F.explode(F.array_repeat(item, F.col("n").cast("int"))).alias("r")).select("r.*")
             .orderBy("borough", "description", "desc_specificity", "jurisdiction"))
 
 
@@ -53,10 +59,10 @@ WHERE c.day = DATE '2012-05-06'
 def monthly_recap(crimes: DataFrame, descriptions: DataFrame, month: int, year: int = DEFAULT_YEAR,
                   category: str = DEFAULT_CATEGORY) -> DataFrame:
     """``borough, crime_description_id, desc_specificity, n`` for one month of one category."""
-    rows = dated(crimes).where(in_month(F.col("day"), year, month))
+    rows = counted(crimes, "borough", "crime_description_id").where(in_month(F.col("day"), year, month))
     rows = rows.join(broadcast_small(category_descriptions(descriptions, category).select(
         F.col("id").alias("crime_description_id"), "desc_specificity")), "crime_description_id")
-    return (rows.groupBy("borough", "crime_description_id", "desc_specificity").agg(_count())
+    return (rows.groupBy("borough", "crime_description_id", "desc_specificity").agg(_total())
             .orderBy("borough", "crime_description_id"))
 
 
@@ -72,11 +78,11 @@ GROUP BY ALL
 def monthly_recap_all_months(crimes: DataFrame, descriptions: DataFrame, year: int = DEFAULT_YEAR,
                              category: str = DEFAULT_CATEGORY) -> DataFrame:
     """``month, borough, crime_description_id, desc_specificity, n`` for all months of ``year``."""
-    rows = dated(crimes).where(in_year(F.col("day"), year))
+    rows = counted(crimes, "borough", "crime_description_id").where(in_year(F.col("day"), year))
     rows = rows.join(broadcast_small(category_descriptions(descriptions, category).select(
         F.col("id").alias("crime_description_id"), "desc_specificity")), "crime_description_id")
     return rows.groupBy(F.month("day").alias("month"), "borough", "crime_description_id",
-                        "desc_specificity").agg(_count())
+                        "desc_specificity").agg(_total())
 
 
 MONTHLY_RECAP_ALL_MONTHS_SQL = f"""
@@ -101,10 +107,10 @@ def _share(counts: DataFrame, of: list[str]) -> DataFrame:
 def monthly_share(crimes: DataFrame, descriptions: DataFrame, year: int = DEFAULT_YEAR,
                   category: str = DEFAULT_CATEGORY) -> DataFrame:
     """``month, borough, n, pct``: each borough's whole-number share of a month's crimes of a category."""
-    rows = dated(crimes).where(in_year(F.col("day"), year))
+    rows = counted(crimes, "borough", "crime_description_id").where(in_year(F.col("day"), year))
     rows = rows.join(broadcast_small(category_descriptions(descriptions, category).select(
         F.col("id").alias("crime_description_id"))), "crime_description_id", "left_semi")
-    counts = rows.groupBy(F.month("day").alias("month"), "borough").agg(_count())
+    counts = rows.groupBy(F.month("day").alias("month"), "borough").agg(_total())
     return _share(counts, ["month"]).select("month", "borough", "n", "pct")
 
 
@@ -129,9 +135,9 @@ def monthly_share_compat(crimes: DataFrame, year: int = DEFAULT_YEAR) -> DataFra
     Counts are made once per calendar month, then the two extra months are
     added to the small aggregate.
     """
-    rows = dated(crimes).where(in_year(F.col("day"), year)
-                               & (F.col("crime_description_id") < COMPAT_DESCRIPTION_ID_BOUND))
-    per_month = rows.groupBy(F.month("day").alias("calendar_month"), "borough").agg(_count())
+    rows = (counted(crimes.where(F.col("crime_description_id") < COMPAT_DESCRIPTION_ID_BOUND), "borough")
+            .where(in_year(F.col("day"), year)))
+    per_month = rows.groupBy(F.month("day").alias("calendar_month"), "borough").agg(_total())
     m = F.col("calendar_month")
     targets = (F.when(m == 11, F.array(F.lit(11), F.lit(1)))
                .when(m == 12, F.array(F.lit(12), F.lit(2))).otherwise(F.array(m)))
@@ -159,9 +165,10 @@ SELECT month, borough, n, trunc((n / sum(n) OVER (PARTITION BY month)) * 100)::B
 def monthly_share_by_category(crimes: DataFrame, descriptions: DataFrame,
                               year: int = DEFAULT_YEAR) -> DataFrame:
     """``category, month, borough, n, pct`` for every lower-cased category at once."""
-    rows = with_description(dated(crimes).where(in_year(F.col("day"), year)), descriptions)
+    rows = with_description(counted(crimes, "borough", "crime_description_id")
+                            .where(in_year(F.col("day"), year)), descriptions)
     counts = rows.groupBy(F.lower("description").alias("category"), F.month("day").alias("month"),
-                          "borough").agg(_count())
+                          "borough").agg(_total())
     return _share(counts, ["category", "month"]).select("category", "month", "borough", "n", "pct")
 
 
@@ -180,8 +187,9 @@ FROM counts
 def borough_category_share(crimes: DataFrame, descriptions: DataFrame,
                            year: int = DEFAULT_YEAR) -> DataFrame:
     """``borough, description, n, pct``: each category's share of a borough's crimes in ``year``."""
-    rows = with_description(dated(crimes).where(in_year(F.col("day"), year)), descriptions)
-    counts = rows.groupBy("borough", "description").agg(_count())
+    rows = with_description(counted(crimes, "borough", "crime_description_id")
+                            .where(in_year(F.col("day"), year)), descriptions)
+    counts = rows.groupBy("borough", "description").agg(_total())
     return _share(counts, ["borough"]).select("borough", "description", "n", "pct")
 
 
@@ -204,10 +212,10 @@ def monthly_evolution(crimes: DataFrame, descriptions: DataFrame, year: int = DE
     twelve entries) and expanded over the months 1-12, so missing months get 0
     without pairing boroughs with a month table.
     """
-    rows = dated(crimes).where(in_year(F.col("day"), year))
+    rows = counted(crimes, "borough", "crime_description_id").where(in_year(F.col("day"), year))
     rows = rows.join(broadcast_small(category_descriptions(descriptions, category).select(
         F.col("id").alias("crime_description_id"))), "crime_description_id", "left_semi")
-    counts = rows.groupBy("borough", F.month("day").alias("month")).agg(_count())
+    counts = rows.groupBy("borough", F.month("day").alias("month")).agg(_total())
     per_borough = counts.groupBy("borough").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("by_month"))
     months = per_borough.select("borough", "by_month",
@@ -320,9 +328,9 @@ SELECT borough, rank, description, desc_specificity, n FROM ranked WHERE rank <=
 
 def top_borough_per_month(crimes: DataFrame) -> DataFrame:
     """``year, month, borough, n``: the borough with the most rows in each month on record."""
-    counts = (dated(crimes).where(F.col("borough").isNotNull())
+    counts = (counted(crimes.where(F.col("borough").isNotNull()), "borough")
               .groupBy(F.year("day").alias("year"), F.month("day").alias("month"), "borough")
-              .agg(_count()))
+              .agg(_total()))
     order = Window.partitionBy("year", "month").orderBy(F.desc("n"), "borough")
     return (counts.withColumn("r", F.row_number().over(order)).where(F.col("r") == 1)
             .select("year", "month", "borough", "n"))
