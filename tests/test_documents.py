@@ -208,3 +208,35 @@ def test_batch_summary_and_unresolved_labels_agree_with_plain_reading(spark, dat
     got = {(r.kind, r.label, r.specificity): (r.n_rows, r.n_files)
            for r in ingest.unresolved_document_labels(docs, d, j).collect()}
     assert got == {k: (v[0], len(v[1])) for k, v in unresolved.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_round_trip_agrees_with_label_mapping(spark, data_dir, folder):
+    """Changed groups follow from the lookups alone: ids sharing labels fold
+    into the lowest one and a NULL borough comes back as the empty string."""
+    from pyspark.sql import functions as F
+
+    from blotter.functions.dates import parse_day_text
+
+    path = f"{data_dir}/{folder}"
+    c = spark.read.parquet(f"{path}/crime.parquet")
+    d = spark.read.parquet(f"{path}/crime_description.parquet")
+    j = spark.read.parquet(f"{path}/jurisdiction.parquet")
+    lowest_d, lowest_j = {}, {}
+    for r in sorted(d.collect(), key=lambda r: r.id):
+        lowest_d.setdefault((r.description, r.desc_specificity), r.id)
+    d_map = {r.id: lowest_d[(r.description, r.desc_specificity)] for r in d.collect()}
+    for r in sorted(j.collect(), key=lambda r: r.id):
+        lowest_j.setdefault(r.name, r.id)
+    j_map = {r.id: lowest_j[r.name] for r in j.collect()}
+    rows = (c.select(parse_day_text(F.col("date")).alias("day"), "borough", "crime_description_id", "jurisdiction_id")
+            .where("day >= DATE'2012-01-01' AND day <= DATE'2012-12-31'").collect())
+    exported, imported = collections.Counter(), collections.Counter()
+    for day, borough, i, k in rows:
+        if i in d_map and k in j_map:
+            exported[(day, borough, i, k)] += 1
+            imported[(day, "" if borough is None else borough, d_map[i], j_map[k])] += 1
+    want = {(*key, exported[key], imported[key]) for key in set(exported) | set(imported)
+            if exported[key] != imported[key]}
+    got = set(rows_of(export.export_import_roundtrip(c, d, j, D(2012, 1, 1), D(2012, 12, 31))))
+    assert got == want
