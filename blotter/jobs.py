@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators import counts, quality, reports
 from blotter.operators import daily_stats as stats
@@ -273,23 +272,10 @@ def day_document_rows(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
     return export.day_document_rows(t.crime, t.crime_description, t.jurisdiction, year)
 
 
-def recorded_range(crimes: DataFrame) -> tuple[dt.date, dt.date]:
-    """First and last day on record (one small aggregate)."""
-    from blotter.operators.counts import dated
-    row = dated(crimes).agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        today = dt.date.today()
-        return today, today
-    return row["lo"], row["hi"]
-
-
 def export_days(spark: SparkSession, folder: str, start: dt.date | None = None,
                 end: dt.date | None = None) -> DataFrame:
     """Export every day from ``start`` to ``end``; by default the whole record."""
     t = Tables(spark, folder)
-    if start is None or end is None:
-        lo, hi = recorded_range(t.crime)
-        start, end = start or lo, end or hi
     return export.export_days(t.crime, t.crime_description, t.jurisdiction, start, end)
 
 

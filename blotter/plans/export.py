@@ -16,40 +16,60 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import calendar_days, file_name_of, in_range, in_year
 from blotter.functions.documents import render_document
-from blotter.operators.counts import dated
+from blotter.operators.counts import counted
 from blotter.operators.dimensions import with_description, with_jurisdiction
 from blotter.plans.ingest import import_days
 from blotter.schema import DEFAULT_YEAR
 
 
-def labelled_crimes(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame) -> DataFrame:
-    """Crime rows with a day whose both ids exist, with their labels."""
-    return with_jurisdiction(with_description(dated(crimes), descriptions), jurisdictions)
+def labelled_counts(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+    """``day, borough, ids, labels, n``: crimes with a day whose both ids exist.
+
+    Identical crimes (same day text, borough and ids) are counted once and
+    carry their count ``n``, so the joins and the gathering per day see one
+    row per distinct crime instead of one per incident.
+    """
+    rows = counted(crimes, "borough", "crime_description_id", "jurisdiction_id")
+    return with_jurisdiction(with_description(rows, descriptions), jurisdictions)
 
 
 def _documents(rows: DataFrame) -> DataFrame:
-    """``date, crimes``: one row per day, crimes sorted by their four fields, NULL first."""
+    """``date, crimes``: one row per day, crimes sorted by their four fields, NULL first.
+
+    Each distinct crime is gathered with its count and repeated back inside
+    the day's list, so repeats are kept.
+    """
     item = F.struct(F.col("borough"), F.col("description").alias("desc_crime"),
                     F.col("desc_specificity"), F.col("jurisdiction"))
-    return rows.groupBy(F.col("day").alias("date")).agg(F.sort_array(F.collect_list(item)).alias("crimes"))
+    grouped = rows.groupBy(F.col("day").alias("date")).agg(
+        F.collect_list(F.struct(item.alias("crime"), F.col("n").cast("int").alias("n"))).alias("items"))
+    expanded = F.flatten(F.transform("items", lambda x: F.array_repeat(x["crime"], x["n"])))
+    return grouped.select("date", F.sort_array(expanded).alias("crimes"))
 
 
 def day_document_rows(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
                       year: int = DEFAULT_YEAR) -> DataFrame:
     """``date, jour, mois, crimes``: the structured form of each day document of ``year``."""
-    rows = labelled_crimes(crimes, descriptions, jurisdictions).where(in_year(F.col("day"), year))
+    rows = labelled_counts(crimes, descriptions, jurisdictions).where(in_year(F.col("day"), year))
     return _documents(rows).select("date", F.date_format("date", "dd").alias("jour"),
                                    F.date_format("date", "MM").alias("mois"), "crimes")
 
 
 def export_days(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
-                start: dt.date, end: dt.date) -> DataFrame:
-    """``date, file_name, xml`` for every day from ``start`` to ``end`` inclusive."""
-    rows = labelled_crimes(crimes, descriptions, jurisdictions).where(
-        in_range(F.col("day"), start, end + dt.timedelta(days=1)))
-    docs = _documents(rows)
-    spine = calendar_days(crimes.sparkSession, start, end)
-    joined = spine.join(docs, "date", "left")
+                start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """``date, file_name, xml`` for every day from ``start`` to ``end`` inclusive.
+
+    Without bounds the whole record is exported: the calendar runs from the
+    first to the last day on record, computed inside the same plan.
+    """
+    rows = labelled_counts(crimes, descriptions, jurisdictions)
+    if start is not None and end is not None:
+        rows = rows.where(in_range(F.col("day"), start, end + dt.timedelta(days=1)))
+        spine = calendar_days(crimes.sparkSession, start, end)
+    else:
+        bounds = counted(crimes).agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+        spine = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
+    joined = spine.join(_documents(rows), "date", "left")
     return joined.select(
         "date", file_name_of(F.col("date")).alias("file_name"),
         render_document(F.date_format("date", "dd"), F.date_format("date", "MM"), F.col("crimes")).alias("xml"))
@@ -84,15 +104,15 @@ def export_import_roundtrip(crimes: DataFrame, descriptions: DataFrame, jurisdic
     if start.year != end.year:
         raise ValueError("the round trip covers dates within one year")
     keys = ["date", "borough", "crime_description_id", "jurisdiction_id"]
-    exported = (labelled_crimes(crimes, descriptions, jurisdictions)
+    exported = (labelled_counts(crimes, descriptions, jurisdictions)
                 .where(in_range(F.col("day"), start, end + dt.timedelta(days=1)))
                 .select(F.col("day").alias("date"), "borough", "crime_description_id", "jurisdiction_id",
-                        F.lit(1).alias("e"), F.lit(0).alias("i")))
+                        F.col("n").alias("e"), F.lit(0).cast("long").alias("i")))
     documents = export_days(crimes, descriptions, jurisdictions, start, end).select(
         F.col("file_name").alias("path"), F.col("xml").alias("content"),
         F.current_timestamp().alias("modified_at"))
     imported = import_days(documents, descriptions, jurisdictions, start.year).select(
-        *keys, F.lit(0).alias("e"), F.lit(1).alias("i"))
+        *keys, F.lit(0).cast("long").alias("e"), F.lit(1).cast("long").alias("i"))
     counts = exported.unionByName(imported).groupBy(*keys).agg(
         F.sum("e").cast("long").alias("n_exported"), F.sum("i").cast("long").alias("n_imported"))
     return counts.where(F.col("n_exported") != F.col("n_imported"))

@@ -240,3 +240,26 @@ def test_round_trip_agrees_with_label_mapping(spark, data_dir, folder):
             if exported[key] != imported[key]}
     got = set(rows_of(export.export_import_roundtrip(c, d, j, D(2012, 1, 1), D(2012, 12, 31))))
     assert got == want
+
+
+def test_whole_record_export_reads_back(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from blotter.functions.dates import parse_day_text
+
+    path = f"{data_dir}/sf0.01"
+    c = spark.read.parquet(f"{path}/crime.parquet")
+    d = spark.read.parquet(f"{path}/crime_description.parquet")
+    j = spark.read.parquet(f"{path}/jurisdiction.parquet")
+    out = export.export_days(c, d, j).collect()
+    days = c.select(parse_day_text(F.col("date")).alias("day")).where("day IS NOT NULL")
+    lo, hi = days.agg(F.min("day"), F.max("day")).first()
+    assert [r.date for r in out] == sorted(r.date for r in out)
+    assert len(out) == (hi - lo).days + 1
+    labelled = collections.Counter(
+        r.day for r in c.select(parse_day_text(F.col("date")).alias("day"), "crime_description_id", "jurisdiction_id")
+        .join(d.selectExpr("id AS crime_description_id"), "crime_description_id")
+        .join(j.selectExpr("id AS jurisdiction_id"), "jurisdiction_id").where("day IS NOT NULL").collect())
+    for r in out:
+        assert brute.check(r.xml, r.date.year) == (None, r.date, labelled[r.date])
+        assert r.file_name == f"NYP_{r.date:%m_%d_%Y}.xml"
