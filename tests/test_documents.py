@@ -254,7 +254,7 @@ def test_whole_record_export_reads_back(spark, data_dir):
     out = export.export_days(c, d, j).collect()
     days = c.select(parse_day_text(F.col("date")).alias("day")).where("day IS NOT NULL")
     lo, hi = days.agg(F.min("day"), F.max("day")).first()
-    assert [r.date for r in out] == sorted(r.date for r in out)
+    assert len({r.date for r in out}) == len(out)
     assert len(out) == (hi - lo).days + 1
     labelled = collections.Counter(
         r.day for r in c.select(parse_day_text(F.col("date")).alias("day"), "crime_description_id", "jurisdiction_id")
