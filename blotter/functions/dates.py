@@ -55,6 +55,20 @@ def with_day(crimes: DataFrame, name: str = "day") -> DataFrame:
     return crimes.select(*columns, F.explode(F.array(parse_day_text(F.col("date")))).alias(name))
 
 
+def on_day(crimes: DataFrame, day: dt.date) -> DataFrame:
+    """Crime rows that can fall on ``day``, found without parsing every row.
+
+    On a typed table this is the date equality (pushed to the scan).  On a
+    stored table it keeps the texts that, trimmed of spaces, spell ``day``
+    with optional leading zeros; those are exactly the texts whose day is
+    ``day``, so the full day rule applied afterwards drops nothing more.
+    """
+    if isinstance(crimes.schema["date"].dataType, T.DateType):
+        return crimes.where(F.col("date") == F.lit(day))
+    pattern = rf"^ *0?{day.month}/0?{day.day}/{day.year:04d} *\z"
+    return crimes.where(F.col("date").rlike(pattern))
+
+
 def day_text(day: Column) -> Column:
     """The stored ``MM/DD/YYYY`` text of a DATE."""
     return F.date_format(day, "MM/dd/yyyy")

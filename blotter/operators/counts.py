@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import DAY_SQL, calendar_days, in_year, with_day, year_range
+from blotter.functions.dates import DAY_SQL, calendar_days, in_year, on_day, with_day, year_range
 from blotter.operators.dimensions import with_description, with_jurisdiction
 from blotter.schema import DEFAULT_YEAR, ENTRY_COORDS, IMPORT_COORDS
 
@@ -54,7 +54,7 @@ SELECT day AS date, count(*) AS n FROM crime_days WHERE day IS NOT NULL GROUP BY
 
 def daily_counts(crimes: DataFrame, descriptions: DataFrame, day: dt.date) -> DataFrame:
     """``borough, description, n``: one day's crimes by borough and category."""
-    rows = counted(crimes, "borough", "crime_description_id").where(F.col("day") == F.lit(day))
+    rows = counted(on_day(crimes, day), "borough", "crime_description_id").where(F.col("day") == F.lit(day))
     return with_description(rows, descriptions).groupBy("borough", "description").agg(_total())
 
 
