@@ -78,8 +78,9 @@ def export_days(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataF
 def write_day_files(exported: DataFrame, folder: str) -> None:
     """Write one file per day under ``folder/file_name=<name>/``.
 
-    Dynamic partition overwrite replaces the earlier file of an exported day
-    and leaves other days alone.  Each day is one row, hence one file.
+    Dynamic partition overwrite replaces only the folders of the days being
+    exported (an earlier export of the same day) and leaves every other file
+    in ``folder`` alone.  Each day is one row, hence one file.
     """
     (exported.select("xml", "file_name").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").text(folder))

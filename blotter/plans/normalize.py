@@ -33,7 +33,8 @@ def unreadable_crime_rows(crimes: DataFrame) -> DataFrame:
 
 def write_typed_crimes(crimes: DataFrame, path: str, quarantine_path: str,
                        partitions: int | None = None) -> None:
-    """Write the typed table to ``path`` and unreadable rows to ``quarantine_path``.
+    """Write the typed table to ``path`` (which must not exist yet) and
+    unreadable rows to ``quarantine_path`` (appended).
 
     Rows are range-partitioned on the date with a row hash as a second key,
     so one very busy day is still spread over several tasks, then sorted by
@@ -45,7 +46,7 @@ def write_typed_crimes(crimes: DataFrame, path: str, quarantine_path: str,
     (typed.repartitionByRange(n, F.col("date"), spread)
      .sortWithinPartitions("date")
      .withColumn("year", F.year("date"))
-     .write.mode("overwrite").partitionBy("year").parquet(path))
+     .write.mode("errorifexists").partitionBy("year").parquet(path))
     unreadable_crime_rows(crimes).write.mode("append").parquet(quarantine_path)
 
 

@@ -3,7 +3,9 @@
 The aggregation state holds one count per day (or per borough), a size set
 by the calendar and the borough values, not by the rows.  No watermark is
 used: a row for an old day may arrive at any time and is still counted.
-Each trigger rewrites the small current result to the output table.
+Each trigger writes the whole current result, a few thousand rows at most,
+as a new snapshot partition of the output table (see ``read_latest_batch``);
+a replayed trigger rewrites its own snapshot.
 """
 
 from __future__ import annotations
@@ -13,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.dates import with_day
+from blotter.streaming.sinks import write_batch
 
 
-def _overwrite(path: str):
+def _snapshot(path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_batch(batch, path, batch_id)
     return handle
 
 
@@ -37,10 +40,10 @@ def _start(agg: DataFrame, handler, checkpoint: str, available_now: bool, proces
 def running_daily_counts_stream(crimes: DataFrame, output_path: str, checkpoint: str,
                                 available_now: bool = False, processing_time: str | None = None,
                                 name: str | None = None) -> StreamingQuery:
-    """Keep ``date, n`` (crimes per day) current in ``output_path``."""
+    """Keep ``date, n`` (crimes per day) current in ``output_path``; read it with ``read_latest_batch``."""
     counts = (with_day(crimes).where(F.col("day").isNotNull())
               .groupBy(F.col("day").alias("date")).agg(F.count(F.lit(1)).alias("n")))
-    return _start(counts, _overwrite(output_path), checkpoint, available_now, processing_time, name)
+    return _start(counts, _snapshot(output_path), checkpoint, available_now, processing_time, name)
 
 
 def mark_top(totals: DataFrame) -> DataFrame:
@@ -56,10 +59,10 @@ def mark_top(totals: DataFrame) -> DataFrame:
 def borough_totals_stream(crimes: DataFrame, output_path: str, checkpoint: str,
                           available_now: bool = False, processing_time: str | None = None,
                           name: str | None = None) -> StreamingQuery:
-    """Keep ``borough, n, is_top`` current in ``output_path``."""
+    """Keep ``borough, n, is_top`` current in ``output_path``; read it with ``read_latest_batch``."""
     totals = crimes.groupBy("borough").agg(F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        mark_top(batch).write.mode("overwrite").parquet(output_path)
+        write_batch(mark_top(batch), output_path, batch_id)
 
     return _start(totals, handle, checkpoint, available_now, processing_time, name)

@@ -29,6 +29,17 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path).drop(BATCH_COLUMN)
 
 
+def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest partition written by :func:`write_batch`.
+
+    Streams that keep a current result write one full snapshot per
+    micro-batch; the newest snapshot is the current table.
+    """
+    snapshots = spark.read.parquet(path)
+    latest = snapshots.agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return snapshots.join(F.broadcast(latest), BATCH_COLUMN, "left_semi").drop(BATCH_COLUMN)
+
+
 def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of rows from Parquet files arriving in ``folder``, oldest files first."""

@@ -10,7 +10,7 @@ from blotter.plans import entries, ingest
 from blotter.schema import CRIME, CRIME_ENTRIES, DAY_DOCUMENTS
 from blotter.streaming import counts as live
 from blotter.streaming import ingest as stream_ingest
-from blotter.streaming.sinks import parquet_stream, read_batches, write_batch
+from blotter.streaming.sinks import parquet_stream, read_batches, read_latest_batch, write_batch
 from fixtures import crimes, descriptions, jurisdictions
 
 
@@ -98,7 +98,7 @@ def test_live_counts_keep_late_rows(spark, scratch):
     query = live.running_daily_counts_stream(parquet_stream(spark, landing, CRIME, 1), f"{scratch}/days",
                                              f"{scratch}/cp1", available_now=True)
     run_until_done(query)
-    assert bag(spark.read.parquet(f"{scratch}/days")) == bag(counts.crimes_per_day(rows.unionByName(late)))
+    assert bag(read_latest_batch(spark, f"{scratch}/days")) == bag(counts.crimes_per_day(rows.unionByName(late)))
 
 
 def test_borough_totals_mark_the_top_borough(spark, scratch):
@@ -108,7 +108,7 @@ def test_borough_totals_mark_the_top_borough(spark, scratch):
     query = live.borough_totals_stream(parquet_stream(spark, landing, CRIME, 1), f"{scratch}/totals",
                                        f"{scratch}/cp", available_now=True)
     run_until_done(query)
-    out = {r.borough: (r.n, r.is_top) for r in spark.read.parquet(f"{scratch}/totals").collect()}
+    out = {r.borough: (r.n, r.is_top) for r in read_latest_batch(spark, f"{scratch}/totals").collect()}
     top = reports.top_borough(rows).first()
     assert out[top.borough] == (top.n, True)
     assert sum(1 for _, t in out.values() if t) == 1
