@@ -263,3 +263,18 @@ def test_whole_record_export_reads_back(spark, data_dir):
     for r in out:
         assert brute.check(r.xml, r.date.year) == (None, r.date, labelled[r.date])
         assert r.file_name == f"NYP_{r.date:%m_%d_%Y}.xml"
+
+
+def test_import_from_incoming_folders(spark, scratch):
+    import os
+
+    from blotter.sources.documents import read_day_document_files
+
+    for sub, body in (("p000/00001", doc(crime_xml())), ("p000/00002", doc(crime_xml())[:-9])):
+        os.makedirs(f"{scratch}/incoming/{sub}")
+        with open(f"{scratch}/incoming/{sub}/NYP_03_07_2012.xml", "w", encoding="utf-8") as f:
+            f.write(body)
+    docs = read_day_document_files(spark, f"{scratch}/incoming")
+    reasons = {r.path.split("incoming/")[1]: r.reason for r in ingest.validate_day_documents(docs).collect()}
+    assert reasons == {"p000/00001/NYP_03_07_2012.xml": None, "p000/00002/NYP_03_07_2012.xml": "malformed"}
+    assert len(rows_of(ingest.import_days(docs, descriptions(spark), jurisdictions(spark)))) == 1

@@ -113,3 +113,27 @@ def test_borough_totals_mark_the_top_borough(spark, scratch):
     assert out[top.borough] == (top.n, True)
     assert sum(1 for _, t in out.values() if t) == 1
     assert sum(n for n, _ in out.values()) == rows.count()
+
+
+def test_raw_xml_files_stream_from_nested_folders(spark, scratch):
+    import os
+
+    from blotter.streaming.sinks import xml_file_stream
+
+    body = ("﻿<?xml version=\"1.0\" encoding=\"UTF-8\"?>\r\n<resultats><date><jour>07</jour><mois>03</mois></date>"
+            "<crime><borough>BRONX</borough><desc_crime>BURGLARY</desc_crime><desc_specificity>RESIDENCE"
+            "</desc_specificity><jurisdiction>TRANSIT POLICE</jurisdiction></crime></resultats>\r\n")
+    incoming = f"{scratch}/incoming"
+    for sub in ("p000/00001", "p000/00002"):
+        os.makedirs(f"{incoming}/{sub}")
+        with open(f"{incoming}/{sub}/NYP_03_07_2012.xml", "w", encoding="utf-8") as f:
+            f.write(body)
+    query = stream_ingest.import_days_stream(
+        xml_file_stream(spark, incoming, 1), descriptions(spark), jurisdictions(spark), f"{scratch}/crime",
+        f"{scratch}/imported", f"{scratch}/quarantine", f"{scratch}/checkpoint", available_now=True)
+    run_until_done(query)
+    got = read_batches(spark, f"{scratch}/imported").collect()
+    assert sorted(r.path.split("incoming/")[1] for r in got) == [
+        "p000/00001/NYP_03_07_2012.xml", "p000/00002/NYP_03_07_2012.xml"]
+    assert {(r.date, r.borough, r.crime_description_id, r.jurisdiction_id) for r in got} == {
+        (dt.date(2012, 3, 7), "BRONX", 44, 2)}
