@@ -73,6 +73,10 @@ def weekday_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.weekday_counts(Tables(spark, folder).crime)
 
 
+def canonical_borough_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.canonical_borough_counts(Tables(spark, folder).crime)
+
+
 # Reports -------------------------------------------------------------------
 
 def daily_report(spark: SparkSession, folder: str, day: dt.date = REPORT_DAY) -> DataFrame:
@@ -260,6 +264,10 @@ def repeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.repeated_documents(Tables(spark, folder).day_documents)
 
 
+def document_arrival_lag(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return ingest.document_arrival_lag(Tables(spark, folder).day_documents, year)
+
+
 def import_batch_summary(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     t = Tables(spark, folder)
     return ingest.import_batch_summary(t.day_documents, t.crime_description, t.jurisdiction, year)

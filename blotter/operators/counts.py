@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import DAY_SQL, calendar_days, in_year, on_day, with_day, year_range
 from blotter.operators.dimensions import with_description, with_jurisdiction
-from blotter.schema import DEFAULT_YEAR, ENTRY_COORDS, IMPORT_COORDS
+from blotter.schema import BOROUGHS, DEFAULT_YEAR, ENTRY_COORDS, IMPORT_COORDS
 
 # DuckDB view of the crime table with the parsed day, shared by the reference SQL below.
 CRIME_DAYS_SQL = f"crime_days AS (SELECT *, {DAY_SQL.format(col='date')} AS day FROM crime)"
@@ -224,3 +224,35 @@ WITH {CRIME_DAYS_SQL}
 SELECT CAST(year(day) AS INTEGER) AS year, CAST(isodow(day) AS INTEGER) AS weekday, count(*) AS n
 FROM crime_days WHERE day IS NOT NULL GROUP BY ALL
 """
+
+
+def standard_borough(borough) -> F.Column:
+    """The standard name a stored borough value means, or NULL.
+
+    The value, trimmed of spaces and upper-cased, must equal one of the five
+    names; abbreviations and other spellings are not guessed.
+    """
+    cleaned = F.upper(F.trim(borough))
+    return F.when(cleaned.isin(*BOROUGHS), cleaned)
+
+
+def canonical_borough_counts(crimes: DataFrame) -> DataFrame:
+    """``year, borough, n``: crimes per year and standard borough, variant spellings folded.
+
+    Rows whose borough means no standard name are counted under NULL.
+    Values are folded after the per-value pre-count, so the fold runs once
+    per distinct value and day text.
+    """
+    return (counted(crimes, "borough")
+            .groupBy(F.year("day").alias("year"), standard_borough(F.col("borough")).alias("borough"))
+            .agg(_total()))
+
+
+CANONICAL_BOROUGH_COUNTS_SQL = f"""
+WITH {CRIME_DAYS_SQL}
+SELECT CAST(year(day) AS INTEGER) AS year,
+  CASE WHEN upper(trim(borough)) IN ('BROOKLYN', 'MANHATTAN', 'BRONX', 'QUEENS', 'STATEN ISLAND')
+       THEN upper(trim(borough)) END AS borough,
+  count(*) AS n
+FROM crime_days WHERE day IS NOT NULL GROUP BY ALL
+"""

@@ -278,3 +278,19 @@ def test_import_from_incoming_folders(spark, scratch):
     reasons = {r.path.split("incoming/")[1]: r.reason for r in ingest.validate_day_documents(docs).collect()}
     assert reasons == {"p000/00001/NYP_03_07_2012.xml": None, "p000/00002/NYP_03_07_2012.xml": "malformed"}
     assert len(rows_of(ingest.import_days(docs, descriptions(spark), jurisdictions(spark)))) == 1
+
+
+def test_document_arrival_lag_agrees_with_plain_reading(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/day_documents.parquet")
+    want = collections.defaultdict(list)
+    for r in docs.collect():
+        why, header, _ = brute.check(r.content)
+        if why is None:
+            want[header].append(r.modified_at)
+    got = {r.date: r for r in ingest.document_arrival_lag(docs).collect()}
+    assert set(got) == set(want)
+    for day, times in want.items():
+        row = got[day]
+        assert (row.n_files, row.first_arrival, row.last_arrival) == (len(times), min(times), max(times))
+        assert row.min_lag_days == (min(times).date() - day).days
+        assert row.max_lag_days == (max(times).date() - day).days
