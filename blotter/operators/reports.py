@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import in_month, in_year, on_day
+from blotter.functions.dates import in_month, in_year, on_day, with_day
 from blotter.operators.counts import CRIME_DAYS_SQL, counted
 from blotter.operators.dimensions import broadcast_small, with_description, with_jurisdiction
 from blotter.schema import COMPAT_DESCRIPTION_ID_BOUND, DEFAULT_CATEGORY, DEFAULT_YEAR
@@ -37,14 +37,13 @@ def daily_report(crimes: DataFrame, descriptions: DataFrame, jurisdictions: Data
     """``borough, description, desc_specificity, jurisdiction`` for one day.
 
     One row per crime row whose both ids exist, repeats kept, ordered by
-    borough then labels.  Identical rows are counted first and expanded
-    back after the joins, so the joins see one row per distinct crime.
+    borough then labels.  Only the rows whose date text can name ``day`` are
+    read further (see ``on_day``), and they stay one row per crime, so a day
+    of any size streams through the broadcast joins.
     """
-    rows = (counted(on_day(crimes, day), "borough", "crime_description_id", "jurisdiction_id")
-            .where(F.col("day") == F.lit(day)))
+    rows = with_day(on_day(crimes, day)).where(F.col("day") == F.lit(day))
     rows = with_jurisdiction(with_description(rows, descriptions), jurisdictions)
-    item = F.struct("borough", "description", "desc_specificity", "jurisdiction")
-    return (rows.select(F.explode(F.array_repeat(item, F.col("n").cast("int"))).alias("r")).select("r.*")
+    return (rows.select("borough", "description", "desc_specificity", "jurisdiction")
             .orderBy("borough", "description", "desc_specificity", "jurisdiction"))
 
 
