@@ -238,26 +238,26 @@ def late_entries(spark: SparkSession, folder: str, lag_days: int = 30) -> DataFr
 # Day documents -----------------------------------------------------------------
 
 def validate_day_documents(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return ingest.validate_day_documents(Tables(spark, folder).day_documents, year)
+    return ingest.validate_day_documents(ingest.spread(Tables(spark, folder).day_documents), year)
 
 
 def document_crime_rows(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return ingest.document_crime_rows(Tables(spark, folder).day_documents, year)
+    return ingest.document_crime_rows(ingest.spread(Tables(spark, folder).day_documents), year)
 
 
 def import_days(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     t = Tables(spark, folder)
-    return ingest.import_days(t.day_documents, t.crime_description, t.jurisdiction, year)
+    return ingest.import_days(ingest.spread(t.day_documents), t.crime_description, t.jurisdiction, year)
 
 
 def import_days_positional(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     t = Tables(spark, folder)
-    return ingest.import_days_positional(t.day_documents, t.crime_description, t.jurisdiction, year)
+    return ingest.import_days_positional(ingest.spread(t.day_documents), t.crime_description, t.jurisdiction, year)
 
 
 def unresolved_document_labels(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     t = Tables(spark, folder)
-    return ingest.unresolved_document_labels(t.day_documents, t.crime_description, t.jurisdiction, year)
+    return ingest.unresolved_document_labels(ingest.spread(t.day_documents), t.crime_description, t.jurisdiction, year)
 
 
 def repeated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,12 +265,12 @@ def repeated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_arrival_lag(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return ingest.document_arrival_lag(Tables(spark, folder).day_documents, year)
+    return ingest.document_arrival_lag(ingest.spread(Tables(spark, folder).day_documents), year)
 
 
 def import_batch_summary(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     t = Tables(spark, folder)
-    return ingest.import_batch_summary(t.day_documents, t.crime_description, t.jurisdiction, year)
+    return ingest.import_batch_summary(ingest.spread(t.day_documents), t.crime_description, t.jurisdiction, year)
 
 
 # Export --------------------------------------------------------------------------

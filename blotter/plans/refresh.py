@@ -11,7 +11,7 @@ from blotter.functions.dates import with_day
 from blotter.operators.counts import daily_counts_all_days
 from blotter.operators.dimensions import broadcast_small
 from blotter.plans.entries import accepted_crimes, check_entries, entry_results, unique_entries
-from blotter.plans.ingest import check_documents, crime_elements, imported_rows, quarantine_rows
+from blotter.plans.ingest import check_documents, crime_elements, imported_rows, quarantine_rows, spread
 from blotter.schema import DEFAULT_YEAR
 from blotter.sources.tables import append_crimes
 
@@ -36,7 +36,7 @@ def daily_refresh(docs: DataFrame, entries: DataFrame, descriptions: DataFrame,
     """
     spark = docs.sparkSession
     new_docs = docs if since is None else docs.where(F.col("modified_at") > F.lit(since))
-    checked_docs = check_documents(new_docs, year)
+    checked_docs = check_documents(spread(new_docs), year)
     checked_docs.drop("content").write.parquet(f"{work_path}/documents")
     staged_docs = spark.read.parquet(f"{work_path}/documents")
     quarantine_rows(staged_docs).write.mode("append").parquet(f"{quarantine_path}/documents")

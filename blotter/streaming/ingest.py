@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.plans.entries import accepted_crimes, check_entries, entry_results, ENTRY_COLUMNS
-from blotter.plans.ingest import check_documents, crime_elements, imported_rows, quarantine_rows
+from blotter.plans.ingest import check_documents, crime_elements, imported_rows, quarantine_rows, spread
 from blotter.schema import DEFAULT_YEAR
 from blotter.sources.tables import as_stored_crimes
 from blotter.streaming.sinks import write_batch
@@ -47,7 +47,7 @@ def import_days_stream(documents: DataFrame, descriptions: DataFrame, jurisdicti
     unique = documents.dropDuplicates(["path"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = check_documents(batch, year).persist()
+        checked = check_documents(spread(batch), year).persist()
         try:
             write_batch(quarantine_rows(checked), quarantine_path, batch_id)
             rows = imported_rows(crime_elements(checked), descriptions, jurisdictions).persist()
