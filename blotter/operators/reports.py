@@ -32,6 +32,17 @@ def category_descriptions(descriptions: DataFrame, category: str) -> DataFrame:
     return descriptions.where(F.lower("description") == category.lower())
 
 
+def of_category(crimes: DataFrame, descriptions: DataFrame, category: str) -> DataFrame:
+    """Crime rows of one category: a broadcast semi join on the description id.
+
+    Applied to the fact rows before any aggregation, so only the category's
+    rows are counted.
+    """
+    ids = broadcast_small(category_descriptions(descriptions, category).select(
+        F.col("id").alias("crime_description_id")))
+    return crimes.join(ids, "crime_description_id", "left_semi")
+
+
 def daily_report(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
                  day: dt.date) -> DataFrame:
     """``borough, description, desc_specificity, jurisdiction`` for one day.
@@ -59,8 +70,9 @@ WHERE c.day = DATE '2012-05-06'
 def monthly_recap(crimes: DataFrame, descriptions: DataFrame, month: int, year: int = DEFAULT_YEAR,
                   category: str = DEFAULT_CATEGORY) -> DataFrame:
     """``borough, crime_description_id, desc_specificity, n`` for one month of one category."""
-    rows = counted(crimes, "borough", "crime_description_id").where(in_month(F.col("day"), year, month))
-    rows = rows.join(broadcast_small(category_descriptions(descriptions, category).select(
+    rows = (counted(of_category(crimes, descriptions, category), "borough", "crime_description_id")
+            .where(in_month(F.col("day"), year, month)))
+    rows = rows.join(broadcast_small(descriptions.select(
         F.col("id").alias("crime_description_id"), "desc_specificity")), "crime_description_id")
     return (rows.groupBy("borough", "crime_description_id", "desc_specificity").agg(_total())
             .orderBy("borough", "crime_description_id"))
@@ -78,8 +90,9 @@ GROUP BY ALL
 def monthly_recap_all_months(crimes: DataFrame, descriptions: DataFrame, year: int = DEFAULT_YEAR,
                              category: str = DEFAULT_CATEGORY) -> DataFrame:
     """``month, borough, crime_description_id, desc_specificity, n`` for all months of ``year``."""
-    rows = counted(crimes, "borough", "crime_description_id").where(in_year(F.col("day"), year))
-    rows = rows.join(broadcast_small(category_descriptions(descriptions, category).select(
+    rows = (counted(of_category(crimes, descriptions, category), "borough", "crime_description_id")
+            .where(in_year(F.col("day"), year)))
+    rows = rows.join(broadcast_small(descriptions.select(
         F.col("id").alias("crime_description_id"), "desc_specificity")), "crime_description_id")
     return rows.groupBy(F.month("day").alias("month"), "borough", "crime_description_id",
                         "desc_specificity").agg(_total())
@@ -107,9 +120,7 @@ def _share(counts: DataFrame, of: list[str]) -> DataFrame:
 def monthly_share(crimes: DataFrame, descriptions: DataFrame, year: int = DEFAULT_YEAR,
                   category: str = DEFAULT_CATEGORY) -> DataFrame:
     """``month, borough, n, pct``: each borough's whole-number share of a month's crimes of a category."""
-    rows = counted(crimes, "borough", "crime_description_id").where(in_year(F.col("day"), year))
-    rows = rows.join(broadcast_small(category_descriptions(descriptions, category).select(
-        F.col("id").alias("crime_description_id"))), "crime_description_id", "left_semi")
+    rows = counted(of_category(crimes, descriptions, category), "borough").where(in_year(F.col("day"), year))
     counts = rows.groupBy(F.month("day").alias("month"), "borough").agg(_total())
     return _share(counts, ["month"]).select("month", "borough", "n", "pct")
 
@@ -212,9 +223,7 @@ def monthly_evolution(crimes: DataFrame, descriptions: DataFrame, year: int = DE
     twelve entries) and expanded over the months 1-12, so missing months get 0
     without pairing boroughs with a month table.
     """
-    rows = counted(crimes, "borough", "crime_description_id").where(in_year(F.col("day"), year))
-    rows = rows.join(broadcast_small(category_descriptions(descriptions, category).select(
-        F.col("id").alias("crime_description_id"))), "crime_description_id", "left_semi")
+    rows = counted(of_category(crimes, descriptions, category), "borough").where(in_year(F.col("day"), year))
     counts = rows.groupBy("borough", F.month("day").alias("month")).agg(_total())
     per_borough = counts.groupBy("borough").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("by_month"))
