@@ -294,3 +294,17 @@ def test_document_arrival_lag_agrees_with_plain_reading(spark, data_dir):
         assert (row.n_files, row.first_arrival, row.last_arrival) == (len(times), min(times), max(times))
         assert row.min_lag_days == (min(times).date() - day).days
         assert row.max_lag_days == (max(times).date() - day).days
+
+
+def test_positional_children_edge_cases(spark):
+    from pyspark.sql import functions as F
+
+    from blotter.functions.documents import positional_fields
+
+    content = ("<r><date><a>07</a><b>03</b></date>"
+               "<crime><x/><y>A &amp; B</y><z></z><w attr='1'>Z</w><v>extra</v></crime><crime/>"
+               "<crime><p>1</p><!-- note --><q><![CDATA[<raw>]]></q><r> s </r><s>é</s></crime></r>")
+    got = spark.createDataFrame([(content,)], "content string").select(positional_fields(F.col("content"))).first()[0]
+    assert got[0] == ["", "A & B", "", "Z", "extra"]
+    assert not got[1]
+    assert got[2] == ["1", "<raw>", " s ", "é"]
