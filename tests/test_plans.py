@@ -50,3 +50,21 @@ def test_typed_table_gets_date_filters_pushed(spark, data_dir, scratch):
     plan = plan_of(reports.monthly_share(typed, descriptions))
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2012-01-01), LessThan(date,2013-01-01)" in plan
     assert bag(reports.monthly_share(typed, descriptions)) == bag(reports.monthly_share(crime, descriptions))
+
+
+def test_dimension_over_the_bound_is_not_broadcast(spark, data_dir):
+    from blotter.operators.dimensions import broadcast_small
+
+    crime = spark.read.parquet(f"{data_dir}/sf0.001/crime.parquet")
+    dim = spark.read.parquet(f"{data_dir}/sf0.001/crime_description.parquet").withColumnRenamed(
+        "id", "crime_description_id")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = crime.join(broadcast_small(dim, max_rows=1000), "crime_description_id")
+        large = crime.join(broadcast_small(dim, max_rows=10), "crime_description_id")
+        assert "BroadcastHashJoin" in plan_of(small)
+        assert "BroadcastHashJoin" not in plan_of(large)
+        assert bag(small) == bag(large)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
