@@ -13,6 +13,8 @@ Modules:
 * ``blotter.plans``     - multi-step jobs: import, entry, export, normalise, refresh
 * ``blotter.streaming`` - Structured Streaming versions of the ingest and counts
 * ``blotter.jobs``      - one entry point per job, taking (spark, tables folder)
+
+``python -m blotter JOB FOLDER OUTPUT`` runs one job and writes its result.
 """
 
 __version__ = "0.1.0"
