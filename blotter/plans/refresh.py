@@ -16,6 +16,11 @@ from blotter.schema import DEFAULT_YEAR
 from blotter.sources.tables import append_crimes
 
 
+def _moment(value: dt.datetime):
+    """A wall-clock timestamp literal, the same whatever the session's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def daily_refresh(docs: DataFrame, entries: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
                   crime_path: str, reports_path: str, quarantine_path: str, work_path: str,
                   since: dt.datetime | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -35,7 +40,7 @@ def daily_refresh(docs: DataFrame, entries: DataFrame, descriptions: DataFrame,
     append, the touched-day list and the quarantine all read the same rows.
     """
     spark = docs.sparkSession
-    new_docs = docs if since is None else docs.where(F.col("modified_at") > F.lit(since))
+    new_docs = docs if since is None else docs.where(F.col("modified_at") > _moment(since))
     checked_docs = check_documents(spread(new_docs), year)
     checked_docs.drop("content").write.parquet(f"{work_path}/documents")
     staged_docs = spark.read.parquet(f"{work_path}/documents")
@@ -45,8 +50,8 @@ def daily_refresh(docs: DataFrame, entries: DataFrame, descriptions: DataFrame,
     if since is None:
         new_entries = unique_entries(entries)
     else:
-        seen = entries.where(F.col("entered_at") <= F.lit(since)).select("entry_id")
-        new_entries = unique_entries(entries.where(F.col("entered_at") > F.lit(since))) \
+        seen = entries.where(F.col("entered_at") <= _moment(since)).select("entry_id")
+        new_entries = unique_entries(entries.where(F.col("entered_at") > _moment(since))) \
             .join(seen, "entry_id", "left_anti")
     checked_entries = check_entries(new_entries)
     checked_entries.where(F.col("reject_reason").isNotNull()).drop(
