@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from blotter.llm.runtime import new_path
+from blotter.llm.runtime import checkpointed, new_path, small_side
 from blotter.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -205,7 +205,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     blocks = spark.read.parquet(f"{path}/blocks")
     length = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size)
     before = Window.orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("part", "block", F.coalesce(F.sum(length).over(before), F.lit(0)).alias("start"))
+    starts = checkpointed(
+        blocks.select("part", "block", F.coalesce(F.sum(length).over(before), F.lit(0)).alias("start")))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,7 +219,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                      pa.array(row["sizes"], pa.int64()), pa.array(sums, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return blocks.join(starts, ["part", "block"]).mapInArrow(
+    return blocks.join(small_side(starts), ["part", "block"]).mapInArrow(
         of_batches, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
