@@ -107,7 +107,9 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     ``texts`` has a row per document with ``text`` and its ``key``, which equal
     texts share.
     """
-    rows = checkpointed(_stretch_rows(texts, length))
+    rows = _stretch_rows(texts, length)
+    often = rows.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    rows = checkpointed(rows.join(often, "anchor", "left_semi"))
     wholes = checkpointed(rows.groupBy("anchor", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "first", "size")).alias("one")))
     anchors = wholes.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
@@ -120,7 +122,7 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     spans = mixed_kinds.groupBy("key").agg(F.collect_list(F.struct("first", "size")).alias("spans"))
     spans = checkpointed(spans)
     some = texts.join(small_side(spans.select("key"), BROADCAST_TEXTS), "key", "left_semi").dropDuplicates(["key"])
-    passages = checkpointed(_passage_rows(some.join(spans, "key"), length))
+    passages = _passage_rows(checkpointed(some.join(spans, "key")), length)
     ranks = passages.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1")
     shared = passages.join(ranks, "rank").select("key", "first", F.lit(1).alias("size"))
     return twice.unionByName(shared).distinct()
@@ -138,8 +140,9 @@ def remove_repeats(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFra
     """
     text = F.coalesce("text", F.lit(""))
     texts = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"))
-    starts = checkpointed(repeated_starts(texts, length).groupBy("key").agg(
-        F.collect_list(F.struct("first", "size")).alias("starts")))
+    # First start and number of starts in one long, to keep the lists short.
+    packed = F.shiftleft(F.col("first").cast("long"), 32) + F.col("size")
+    starts = checkpointed(repeated_starts(texts, length).groupBy("key").agg(F.collect_list(packed).alias("starts")))
     keys = small_side(starts.select("key"), BROADCAST_TEXTS)
     size = F.octet_length("text").cast("long")
     untouched = texts.join(keys, "key", "left_anti").select(
@@ -151,7 +154,7 @@ def remove_repeats(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFra
             rows = []
             for name, text, found in zip(*(batch.column(name) for name in ("doc_id", "text", "starts"))):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
-                first, size = (np.array([s[k] for s in found.as_py()], np.int64) for k in ("first", "size"))
+                first, size = np.divmod(found.values.to_numpy(), 1 << 32)
                 change = np.bincount(first, minlength=len(data) + 1) - np.bincount(
                     first + size - 1 + length, minlength=len(data) + 1)
                 gone = np.cumsum(change)[:-1] > 0
