@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,9 @@ DISCOUNT = 0.75
 # The most that one run may speak for ordinary text, so that a toxic passage isn't outweighed by what surrounds it.
 FLOOR = -0.5
 
+# Log ratios are kept as whole numbers of this size, in one byte each.
+STEP = 1 / 16
+
 _SYMBOL = np.zeros(256, np.int32)
 _SYMBOL[97:123] = np.arange(1, 27)
 _SYMBOL[128:] = 27 + np.arange(128, 256) % 5
@@ -84,7 +88,8 @@ def log_ratios(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Log of the chance of each run's last symbol in toxic over that in ordinary text, for all runs.
 
     Runs seen in neither class differ only by how much each class reserves for
-    the unseen after the same symbols.  No ratio is below ``FLOOR``.
+    the unseen after the same symbols.  No ratio is below ``FLOOR``, and all are
+    in units of ``STEP``.
     """
     before = codes // SYMBOLS
     contexts = SYMBOLS ** (ORDER - 1)
@@ -96,21 +101,21 @@ def log_ratios(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         own = np.maximum(count - DISCOUNT, 0) / np.maximum(total[before], 1)
         unseen += sign * np.log(reserved)
         seen += sign * np.log(own + reserved[before] * chance)
-    table = np.repeat(np.maximum(unseen, FLOOR).astype(np.float16), SYMBOLS)
-    table[codes] = np.maximum(seen, FLOOR)
+    unseen, seen = (np.clip(np.round(np.maximum(x, FLOOR) / STEP), -128, 127).astype(np.int8) for x in (unseen, seen))
+    table = np.repeat(unseen, SYMBOLS)
+    table[codes] = seen
     return table
 
 
-def evidence(documents: DataFrame, table: np.ndarray) -> DataFrame:
+def evidence(documents: DataFrame, table: Broadcast) -> DataFrame:
     """Add ``evidence`` to ``documents``: the mean log ratio of the text's runs, 0 for a text without any."""
-    shared = documents.sparkSession.sparkContext.broadcast(table)
 
     @F.arrow_udf("double")
     def mean(texts: pa.Array) -> pa.Array:
         found = np.zeros(len(texts))
         for first, rows, codes in grams(texts):
             n = int(rows[-1]) + 1 if len(rows) else 0
-            sums = np.bincount(rows, shared.value[codes], n)
+            sums = np.bincount(rows, table.value[codes], n) * STEP
             found[first:first + n] = sums / np.maximum(np.bincount(rows, minlength=n), 1)
         return pa.array(found)
 
@@ -143,7 +148,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     toxic = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     learned = documents.select("doc_id", "text").where(fold(F.col("doc_id")) != 0).join(toxic, "doc_id")
     last = fold(F.col("doc_id")) == FOLDS - 1
-    table = log_ratios(*count_grams(learned.where(~last)))
+    table = documents.sparkSession.sparkContext.broadcast(log_ratios(*count_grams(learned.where(~last))))
     binned = (evidence(learned.where(last), table).groupBy(F.round("evidence", 4).alias("value"), "toxic")
               .agg(F.count("*").alias("n")).toPandas())
     slope, offset = calibrate(*(binned[k].to_numpy(float) for k in ("value", "toxic", "n")))
