@@ -146,7 +146,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``doc_id`` the highest counts; null labels count for nothing.
     """
     toxic = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    learned = documents.select("doc_id", "text").where(fold(F.col("doc_id")) != 0).join(toxic, "doc_id")
+    learned = documents.select("doc_id", "text").where(fold(F.col("doc_id")) != 0).join(
+        toxic.hint("merge"), "doc_id")
     last = fold(F.col("doc_id")) == FOLDS - 1
     table = documents.sparkSession.sparkContext.broadcast(log_ratios(*count_grams(learned.where(~last))))
     binned = (evidence(learned.where(last), table).groupBy(F.round("evidence", 4).alias("value"), "toxic")
