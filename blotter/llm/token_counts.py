@@ -19,7 +19,7 @@ WORD_START = "▁"
 COUNTED_TEXTS = 500
 
 # Distinct words whose counts a Python worker remembers.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 700_000
 
 _counters: dict[str, UnigramCounter] = {}
 

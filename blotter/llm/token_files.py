@@ -35,7 +35,7 @@ END_ID = 1
 BLOCK_IDS = 1 << 20
 
 # Distinct words whose ids a Python worker remembers.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 700_000
 
 _BYTE_LETTERS = ByteLevel(add_prefix_space=False, use_regex=False)
 
