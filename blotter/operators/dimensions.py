@@ -16,24 +16,15 @@ from blotter.schema import UNKNOWN_ID
 # Largest number of rows of a dimension-like table that is broadcast.
 BROADCAST_MAX_ROWS = 200_000
 
-# Outcome of the size check per (session, plan): a dimension is counted once.
-_checked: dict[tuple[int, int, int], bool] = {}
-
 
 def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  Its outcome is kept per
-    session and plan, so repeated joins against the same dimension do not
-    count it again.  Past the bound the plain join is returned and Spark
-    picks a shuffle join.
+    The check reads at most ``max_rows + 1`` rows, each time, since a table may
+    have grown.  Past the bound the plain join is returned and Spark picks a
+    shuffle join.
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    small = _checked.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _checked[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def descriptions_by_id(descriptions: DataFrame, checked: bool = True) -> DataFrame:

@@ -59,16 +59,17 @@ def export_days(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataF
                 start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """``date, file_name, xml`` for every day from ``start`` to ``end`` inclusive.
 
-    Without bounds the whole record is exported: the calendar runs from the
-    first to the last day on record, computed inside the same plan.
+    A missing bound is the first or last day on record, computed inside the
+    same plan.
     """
     rows = labelled_counts(crimes, descriptions, jurisdictions)
     if start is not None and end is not None:
         rows = rows.where(in_range(F.col("day"), start, end + dt.timedelta(days=1)))
         spine = calendar_days(crimes.sparkSession, start, end)
     else:
-        bounds = counted(crimes).agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-        spine = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
+        lo, hi = F.min("day"), F.max("day")
+        bounds = counted(crimes).agg((F.lit(start) if start else lo).alias("lo"), (F.lit(end) if end else hi).alias("hi"))
+        spine = bounds.where("lo <= hi").select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
     joined = spine.join(_documents(rows), "date", "left")
     return joined.select(
         "date", file_name_of(F.col("date")).alias("file_name"),

@@ -23,8 +23,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a Parquet table, whether its files lie in ``path`` itself or in a folder per load.
+
+    Streams keep each of their loads in a folder of its own, so that a repeated
+    load replaces itself.  Partition discovery would then hide the files beside
+    those folders.
+    """
+    return spark.read.option("recursiveFileLookup", "true").parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return read_files(spark, table_path(folder, name))
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from blotter.plans.entries import accepted_crimes, check_entries, entry_results,
 from blotter.plans.ingest import check_documents, crime_elements, imported_rows, quarantine_rows, spread
 from blotter.schema import DEFAULT_YEAR
 from blotter.sources.tables import as_stored_crimes
-from blotter.streaming.sinks import write_batch
+from blotter.streaming.sinks import write_batch, write_load
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
@@ -52,7 +52,7 @@ def import_days_stream(documents: DataFrame, descriptions: DataFrame, jurisdicti
             write_batch(quarantine_rows(checked), quarantine_path, batch_id)
             rows = imported_rows(crime_elements(checked), descriptions, jurisdictions).persist()
             write_batch(rows, imported_path, batch_id)
-            write_batch(as_stored_crimes(rows.drop("path")), crime_path, batch_id)
+            write_load(as_stored_crimes(rows.drop("path")), crime_path, checkpoint, batch_id)
             rows.unpersist()
         finally:
             checked.unpersist()
@@ -76,7 +76,7 @@ def insert_crimes_stream(entries: DataFrame, crime_path: str, results_path: str,
         try:
             results = entry_results(checked)
             write_batch(results, results_path, batch_id)
-            write_batch(as_stored_crimes(accepted_crimes(results)), crime_path, batch_id)
+            write_load(as_stored_crimes(accepted_crimes(results)), crime_path, checkpoint, batch_id)
             write_batch(checked.where("reject_reason IS NOT NULL").select(*ENTRY_COLUMNS, "reject_reason"),
                         quarantine_path, batch_id)
         finally:

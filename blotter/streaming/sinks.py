@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,17 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH_COLUMN).parquet(path))
 
 
+def write_load(rows: DataFrame, path: str, checkpoint: str, batch_id: int) -> None:
+    """Add one micro-batch to a table that others write to as well; read it with ``read_files``.
+
+    The load is named after the stream's checkpoint folder and the batch, so a
+    replayed batch replaces its earlier attempt and nothing else.
+    """
+    load = f"{zlib.crc32(checkpoint.encode()):08x}-{batch_id}"
+    (rows.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load").parquet(path))
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """All rows written by :func:`write_batch`, without the batch column."""
     reader = spark.read

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from blotter.operators import counts, reports
 from blotter.plans import entries, ingest
 from blotter.schema import CRIME, CRIME_ENTRIES, DAY_DOCUMENTS
+from blotter.sources.tables import append_crimes, read_table
 from blotter.streaming import counts as live
 from blotter.streaming import ingest as stream_ingest
-from blotter.streaming.sinks import parquet_stream, read_batches, read_latest_batch, write_batch
+from blotter.streaming.sinks import parquet_stream, read_batches, read_latest_batch, write_batch, write_load
 from fixtures import crimes, descriptions, jurisdictions
 
 
@@ -137,3 +138,15 @@ def test_raw_xml_files_stream_from_nested_folders(spark, scratch):
         "p000/00001/NYP_03_07_2012.xml", "p000/00002/NYP_03_07_2012.xml"]
     assert {(r.date, r.borough, r.crime_description_id, r.jurisdiction_id) for r in got} == {
         (dt.date(2012, 3, 7), "BRONX", 44, 2)}
+
+
+def test_loads_of_streams_keep_the_rows_of_others(spark, scratch):
+    rows = spark.createDataFrame([("01/02/2012", "BRONX", 1, 2, 3, 4)] * 5, CRIME)
+    path = f"{scratch}/crime.parquet"
+    append_crimes(rows, path)
+    write_load(rows.limit(2), path, "imports", 0)
+    write_load(rows.limit(1), path, "entries", 0)
+    write_load(rows.limit(2), path, "imports", 0)
+    append_crimes(rows.limit(1), path)
+    assert read_table(spark, scratch, "crime").count() == 9
+    assert read_table(spark, scratch, "crime").columns == CRIME.names
