@@ -3,8 +3,8 @@
 The search is prefix doubling as for a suffix array, on ranks that are hashes:
 equal strings have equal ranks wherever they stand, so a rank never has to be
 renumbered.  Spark groups positions by rank and drops those that are unique;
-what is left is ranked again by pairs of ranks at the doubled offset, until the
-strings are as long as a passage.
+what is left is ranked again by longer strings, until they are as long as a
+passage.
 
 The first round need not look at every position.  Of the short strings in a
 passage, the one with the smallest rank is its anchor.  Equal passages have
@@ -20,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.runtime import checkpointed, small_side
+from blotter.llm.runtime import small_side, stored
 from blotter.llm.textbytes import blocks, mixed, rolling_sums, string_ranks
 from blotter.sources.tables import read_table
 
@@ -32,6 +32,9 @@ PASSAGE_BYTES = 200
 # Length of the strings that serve as anchors.
 ANCHOR_BYTES = 50
 
+# Passages that are compared together where stretches differ.
+PART_STARTS = 16
+
 # Distinct texts with repeats up to which their keys are sent to all tasks.
 BROADCAST_TEXTS = 500_000
 
@@ -83,49 +86,89 @@ def _stretch_rows(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("key", "text").mapInArrow(of_batches, "anchor long, whole long, key long, first int, size int")
 
 
-def _passage_rows(texts: DataFrame, length: int) -> DataFrame:
-    """Rank of every passage that starts in one of the ``spans`` of its text: a pair of ranks of half its length."""
-    half = (length + 1) // 2
+def _part_rows(texts: DataFrame, length: int, width: int) -> DataFrame:
+    """Cut the ``spans`` of each text into parts of at most ``width`` passages.
+
+    Parts begin at fixed distances from the anchor, so that equal passages lie
+    in parts cut alike.  ``core`` ranks the string that all passages of such a
+    part have in common, ``whole`` the string that the part covers.
+    """
+    short = min(ANCHOR_BYTES, length)
+
+    def parts(data: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+        sums = rolling_sums(data)
+        starts = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        if width == 1:
+            ranks = string_ranks(sums, starts, starts + length)
+            return ranks, ranks, starts, np.ones(len(starts), np.int64)
+        at = np.arange(len(data) - short + 1)
+        ranks = string_ranks(sums, at, at + short)
+        anchor = np.repeat([i + ranks[i:i + length - short + 1].argmin() for i in first], size)
+        step = (anchor - starts) // width
+        new = np.ones(len(starts), bool)
+        new[1:] = (step[1:] != step[:-1]) | (anchor[1:] != anchor[:-1])
+        begin = np.flatnonzero(new)
+        n = np.diff(np.append(begin, len(starts)))
+        start, core = starts[begin], anchor[begin] - step[begin] * width
+        return (string_ranks(sums, core, core - width + 1 + length),
+                string_ranks(sums, start, start + n - 1 + length), start, n)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, spans in zip(*(batch.column(name) for name in ("key", "text", "spans"))):
-                sums = rolling_sums(np.frombuffer(text.as_py().encode(), np.uint8))
-                starts = np.concatenate([np.arange(s["first"], s["first"] + s["size"]) for s in spans.as_py()])
-                left = string_ranks(sums, starts, starts + half)
-                right = string_ranks(sums, starts + length - half, starts + length)
-                ranks = mixed(left * np.uint64(3) + right)
-                yield pa.record_batch([pa.array(ranks.view(np.int64)), pa.array([key.as_py()] * len(starts), pa.int64()),
-                                       pa.array(starts, pa.int32())], ["rank", "key", "first"])
+                first, size = np.divmod(spans.values.to_numpy(), 1 << 32)
+                core, whole, start, n = parts(np.frombuffer(text.as_py().encode(), np.uint8), first, size)
+                yield pa.record_batch(
+                    [pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)),
+                     pa.array(np.full(len(n), key.as_py())), pa.array(start, pa.int32()), pa.array(n, pa.int32())],
+                    ["anchor", "whole", "key", "first", "size"])
+
+    return texts.select("key", "text", "spans").mapInArrow(
+        of_batches, "anchor long, whole long, key long, first int, size int")
 
-    return texts.select("key", "text", "spans").mapInArrow(of_batches, "rank long, key long, first int")
+
+def _packed() -> Column:
+    """First start and number of starts in one long, to keep lists of them short."""
+    return F.shiftleft(F.col("first").cast("long"), 32) + F.col("size")
+
+
+def _compared(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare strings that have an anchor in common.
+
+    Returns those that occur twice as a whole, all of whose passages repeat, and
+    one of each kind where an anchor has several: these may share some passages.
+    """
+    kinds = stored(rows.groupBy("anchor", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "first", "size")).alias("one")), "kinds")
+    twice = rows.join(kinds.where("n > 1"), ["anchor", "whole"], "left_semi").select("key", "first", "size")
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    return twice, kinds.join(several, "anchor", "left_semi").select("one.*")
+
+
+def _with_spans(texts: DataFrame, unsure: DataFrame) -> DataFrame:
+    """Each distinct text that has passages to look at again, with the list of them."""
+    spans = stored(unsure.groupBy("key").agg(F.collect_list(_packed()).alias("spans")), "spans")
+    some = texts.join(small_side(spans.select("key"), BROADCAST_TEXTS), "key", "left_semi")
+    return some.dropDuplicates(["key"]).join(spans, "key")
 
 
 def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     """Where repeated passages start: ``key``, ``first`` and ``size``, the number of starts in a row.
 
     ``texts`` has a row per document with ``text`` and its ``key``, which equal
-    texts share.
+    texts share.  Rows may repeat or overlap.
     """
     rows = _stretch_rows(texts, length)
     often = rows.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    rows = checkpointed(rows.join(often, "anchor", "left_semi"))
-    wholes = checkpointed(rows.groupBy("anchor", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "first", "size")).alias("one")))
-    anchors = wholes.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-
-    # A stretch that occurs twice as a whole is repeated throughout.
-    twice = rows.join(wholes.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("key", "first", "size")
+    stretched, unsure = _compared(stored(rows.join(often, "anchor", "left_semi"), "stretches"))
 
-    # Different stretches with one anchor may share some passages; one of each kind is ranked in full.
-    mixed_kinds = wholes.join(anchors, "anchor").select("one.*")
-    spans = mixed_kinds.groupBy("key").agg(F.collect_list(F.struct("first", "size")).alias("spans"))
-    spans = checkpointed(spans)
-    some = texts.join(small_side(spans.select("key"), BROADCAST_TEXTS), "key", "left_semi").dropDuplicates(["key"])
-    passages = _passage_rows(checkpointed(some.join(spans, "key")), length)
-    ranks = passages.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1")
-    shared = passages.join(ranks, "rank").select("key", "first", F.lit(1).alias("size"))
-    return twice.unionByName(shared).distinct()
+    # Around an edit, a few parts settle most passages at once; only the rest are ranked one by one.
+    width = max(1, min(PART_STARTS, length // 4))
+    parted, unsure = _compared(stored(_part_rows(_with_spans(texts, unsure), length, width), "parts"))
+    passages = stored(_part_rows(_with_spans(texts, unsure), length, 1).drop("whole"), "passages")
+    ranks = passages.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    shared = passages.join(ranks, "anchor", "left_semi").select("key", "first", "size")
+    return stretched.unionByName(parted).unionByName(shared)
 
 
 def remove_repeats(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
@@ -140,9 +183,7 @@ def remove_repeats(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFra
     """
     text = F.coalesce("text", F.lit(""))
     texts = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"))
-    # First start and number of starts in one long, to keep the lists short.
-    packed = F.shiftleft(F.col("first").cast("long"), 32) + F.col("size")
-    starts = checkpointed(repeated_starts(texts, length).groupBy("key").agg(F.collect_list(packed).alias("starts")))
+    starts = stored(repeated_starts(texts, length).groupBy("key").agg(F.collect_set(_packed()).alias("starts")), "starts")
     keys = small_side(starts.select("key"), BROADCAST_TEXTS)
     size = F.octet_length("text").cast("long")
     untouched = texts.join(keys, "key", "left_anti").select(
