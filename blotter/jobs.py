@@ -79,9 +79,10 @@ def canonical_borough_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reports -------------------------------------------------------------------
 
-def daily_report(spark: SparkSession, folder: str, day: dt.date = REPORT_DAY) -> DataFrame:
+def daily_report(spark: SparkSession, folder: str, day: dt.date = REPORT_DAY,
+                 ordered: bool = False) -> DataFrame:
     t = Tables(spark, folder)
-    return reports.daily_report(t.crime, t.crime_description, t.jurisdiction, day)
+    return reports.daily_report(t.crime, t.crime_description, t.jurisdiction, day, ordered)
 
 
 def monthly_recap(spark: SparkSession, folder: str, month: int = RECAP_MONTH, year: int = DEFAULT_YEAR,

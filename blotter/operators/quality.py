@@ -63,18 +63,19 @@ GROUP BY borough
 def dangling_crime_keys(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """``key_column, key_value, reason, n_rows`` for fact keys with no dimension row.
 
-    Each key column is reduced to its distinct values with counts before the
-    anti join, so the join sees a few hundred rows, not the fact table.
+    The crimes are counted once by both keys, so the joins see a few thousand
+    rows, not the fact table.
     """
-    parts = []
-    for column, dim in (("crime_description_id", descriptions), ("jurisdiction_id", jurisdictions)):
-        counts = crimes.groupBy(F.col(column).alias("key_value")).agg(F.count(F.lit(1)).alias("n_rows"))
-        ids = broadcast_small(dim.select(F.col("id").alias("key_value")))
-        parts.append(counts.join(ids, "key_value", "left_anti").select(
-            F.lit(column).alias("key_column"), "key_value",
-            F.when(F.col("key_value") == UNKNOWN_ID, "unknown").otherwise("missing").alias("reason"),
-            "n_rows"))
-    return parts[0].unionByName(parts[1])
+    keys = {"crime_description_id": descriptions, "jurisdiction_id": jurisdictions}
+    pairs = crimes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    counts = (pairs.select(F.inline(F.array(*(
+                  F.struct(F.lit(column).alias("key_column"), F.col(column).alias("key_value"), "n") for column in keys))))
+              .groupBy("key_column", "key_value").agg(F.sum("n").alias("n_rows")))
+    for column, dim in keys.items():
+        ids = broadcast_small(dim.select(F.lit(column).alias("key_column"), F.col("id").alias("key_value")))
+        counts = counts.join(ids, ["key_column", "key_value"], "left_anti")
+    return counts.select("key_column", "key_value",
+                         F.when(F.col("key_value") == UNKNOWN_ID, "unknown").otherwise("missing").alias("reason"), "n_rows")
 
 
 DANGLING_CRIME_KEYS_SQL = """

@@ -44,18 +44,18 @@ def of_category(crimes: DataFrame, descriptions: DataFrame, category: str) -> Da
 
 
 def daily_report(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
-                 day: dt.date) -> DataFrame:
+                 day: dt.date, ordered: bool = True) -> DataFrame:
     """``borough, description, desc_specificity, jurisdiction`` for one day.
 
-    One row per crime row whose both ids exist, repeats kept, ordered by
-    borough then labels.  Only the rows whose date text can name ``day`` are
+    One row per crime row whose both ids exist, repeats kept.  ``ordered`` sorts
+    them by borough then labels, for which Spark reads the crimes a second time.  Only the rows whose date text can name ``day`` are
     read further (see ``on_day``), and they stay one row per crime, so a day
     of any size streams through the broadcast joins.
     """
     rows = with_day(on_day(crimes, day)).where(F.col("day") == F.lit(day))
     rows = with_jurisdiction(with_description(rows, descriptions), jurisdictions)
-    return (rows.select("borough", "description", "desc_specificity", "jurisdiction")
-            .orderBy("borough", "description", "desc_specificity", "jurisdiction"))
+    report = rows.select("borough", "description", "desc_specificity", "jurisdiction")
+    return report.orderBy(*report.columns) if ordered else report
 
 
 DAILY_REPORT_SQL = f"""
@@ -272,15 +272,21 @@ GROUP BY borough ORDER BY n DESC, borough LIMIT 1
 """
 
 
-def _top_borough_rows(crimes: DataFrame) -> DataFrame:
-    """Crime rows of the top borough: a semi join against a one-row result."""
-    return crimes.join(F.broadcast(top_borough(crimes).select("borough")), "borough", "left_semi")
+def _top_borough_kinds(crimes: DataFrame) -> DataFrame:
+    """``crime_description_id, n`` of the top borough, from one pass over the crimes.
+
+    The list gathered for each borough is no longer than the description ids in use.
+    """
+    kinds = crimes.where(F.col("borough").isNotNull()).groupBy("borough", "crime_description_id").agg(_count())
+    return (kinds.groupBy("borough")
+            .agg(F.sum("n").alias("total"), F.collect_list(F.struct("crime_description_id", "n")).alias("kinds"))
+            .orderBy(F.desc("total"), F.asc("borough")).limit(1).select(F.inline("kinds")))
 
 
 def top_crimes(crimes: DataFrame, descriptions: DataFrame, k: int = 3) -> DataFrame:
     """``description, desc_specificity, n``: the k most frequent crimes in the top borough."""
-    rows = with_description(_top_borough_rows(crimes), descriptions)
-    return (rows.groupBy("description", "desc_specificity").agg(_count())
+    rows = with_description(_top_borough_kinds(crimes), descriptions)
+    return (rows.groupBy("description", "desc_specificity").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "description", "desc_specificity").limit(k))
 
 
@@ -297,9 +303,9 @@ GROUP BY ALL ORDER BY n DESC, d.description, d.desc_specificity LIMIT 3
 def top_crimes_compat(crimes: DataFrame, descriptions: DataFrame, k: int = 3) -> DataFrame:
     """The original top-crimes report: grouped by sub-category alone, the
     smallest description of each group shown."""
-    rows = with_description(_top_borough_rows(crimes), descriptions)
+    rows = with_description(_top_borough_kinds(crimes), descriptions)
     return (rows.groupBy("desc_specificity")
-            .agg(F.min("description").alias("description"), _count())
+            .agg(F.min("description").alias("description"), F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "desc_specificity").limit(k)
             .select("description", "desc_specificity", "n"))
 

@@ -37,6 +37,24 @@ def test_evolution_report_scans_the_fact_table_once_and_broadcasts(spark, data_d
     assert "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("name, table", [
+    ("top_crimes", "crime"), ("top_crimes_compat", "crime"), ("dangling_crime_keys", "crime"),
+    ("unresolved_document_labels", "day_documents")])
+def test_each_table_is_scanned_once(spark, data_dir, name, table):
+    plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert plan.count(f"/{table}.parquet]") == 1
+
+
+def test_daily_report_is_sorted_on_request(spark, data_dir):
+    read = {name: spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+            for name in ("crime", "crime_description", "jurisdiction")}
+    ordered = reports.daily_report(*read.values(), jobs.REPORT_DAY)
+    assert bag(ordered) == bag(jobs.daily_report(spark, f"{data_dir}/sf0.001"))
+    boroughs = [row.borough or "" for row in ordered.collect()]
+    assert boroughs == sorted(boroughs)
+    assert "Exchange rangepartitioning" not in plan_of(jobs.daily_report(spark, f"{data_dir}/sf0.001"))
+
+
 def test_reports_read_only_needed_columns(spark, data_dir):
     plan = plan_of(jobs.daily_stats(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<date:string>" in plan
