@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 # The ASCII white space that separates words: space and 0x09 to 0x0D.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
