@@ -96,10 +96,34 @@ def test_renamed_root_and_fields(spark):
     (doc(crime_xml(), header="<date><jour>30</jour><mois>02</mois></date>"), "header"),
     (doc(crime_xml(), header="<date><jour>31</jour><mois>04</mois></date>"), "header"),
     (doc(crime_xml()) + "<resultats/>", "malformed"),
+    (doc(crime_xml()) + doc(crime_xml(), decl=""), "malformed"),
+    (doc(crime_xml()) + "left over", "malformed"),
+    (doc(crime_xml(), header="<!-- <date><jour>07</jour><mois>03</mois></date> -->"), "header"),
+    ("", "malformed"),
 ])
 def test_invalid_files_import_nothing(spark, content, why):
     assert reason(spark, content) == why
     assert imported(spark, content) == []
+    assert imported(spark, content, positional=True) == []
+
+
+@pytest.mark.parametrize("positional", [False, True])
+@pytest.mark.parametrize("content", [
+    doc(crime_xml(), decl=DECL + "<!-- a > b --><!DOCTYPE resultats [<!ELEMENT date (jour, mois)> <!-- ]> -->]>\n"),
+    doc(crime_xml(), decl='<!DOCTYPE resultats SYSTEM "a>b.dtd">'),
+    doc(f"<!-- {crime_xml('QUEENS')} -->" + crime_xml()),
+    doc(f"<note>{crime_xml('QUEENS')}</note>" + crime_xml()),
+    doc(crime_xml(), header=f"<note>{crime_xml('QUEENS')}</note><date><jour>07</jour><mois>03</mois></date>"),
+    doc(crime_xml()) + "<!-- end --><?done?>\n",
+])
+def test_only_crimes_under_the_root_are_imported(spark, content, positional):
+    assert imported(spark, content, positional) == [(D(2012, 3, 7), "BRONX", 980061, 200006, 44, 2)]
+
+
+def test_header_after_a_crime_counts_by_tag_only(spark):
+    content = doc(crime_xml() + "<date><jour>07</jour><mois>03</mois></date>", header="")
+    assert len(imported(spark, content)) == 1
+    assert imported(spark, content, positional=True) == []
 
 
 def test_export_of_empty_day_is_header_only(spark):
@@ -299,12 +323,13 @@ def test_document_arrival_lag_agrees_with_plain_reading(spark, data_dir):
 def test_positional_children_edge_cases(spark):
     from pyspark.sql import functions as F
 
-    from blotter.functions.documents import positional_fields
+    from blotter.functions.documents import parse_by_position, positional_fields
 
     content = ("<r><date><a>07</a><b>03</b></date>"
                "<crime><x/><y>A &amp; B</y><z></z><w attr='1'>Z</w><v>extra</v></crime><crime/>"
                "<crime><p>1</p><!-- note --><q><![CDATA[<raw>]]></q><r> s </r><s>é</s></crime></r>")
-    got = spark.createDataFrame([(content,)], "content string").select(positional_fields(F.col("content"))).first()[0]
+    got = spark.createDataFrame([(content,)], "content string").select(
+        positional_fields(parse_by_position(F.col("content")))).first()[0]
     assert got[0] == ["", "A & B", "", "Z", "extra"]
     assert not got[1]
     assert got[2] == ["1", "<raw>", " s ", "é"]
