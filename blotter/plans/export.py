@@ -10,8 +10,10 @@ document is built in one task, so its size is bounded by one day's crimes
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import calendar_days, file_name_of, in_range, in_year
@@ -77,21 +79,20 @@ def export_days(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataF
 
 
 def write_day_files(exported: DataFrame, folder: str) -> None:
-    """Write one file per day under ``folder/file_name=<name>/``.
+    """Write each day's document to ``folder`` under its file name, replacing an earlier export of that day.
 
-    Dynamic partition overwrite replaces only the folders of the days being
-    exported (an earlier export of the same day) and leaves every other file
-    in ``folder`` alone.  Each day is one row, hence one file.
+    The tasks write the files themselves, so ``folder`` must be a path or URI
+    that every executor reaches; a repeated task writes the same files again.
+    Read them back with ``read_day_document_files``.
     """
-    (exported.select("xml", "file_name").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").text(folder))
-
-
-def read_day_files(spark, folder: str) -> DataFrame:
-    """Day files written by :func:`write_day_files` as ``path, content, modified_at`` rows."""
-    files = spark.read.option("wholetext", "true").text(folder)
-    return files.select(F.col("file_name").alias("path"), F.col("value").alias("content"),
-                        F.col("_metadata.file_modification_time").alias("modified_at"))
+    def write(rows: Iterator[Row]) -> None:
+        files, root = FileSystem.from_uri(folder)
+        files.create_dir(root, recursive=True)
+        for row in rows:
+            with files.open_output_stream(f"{root}/{row.file_name}") as out:
+                out.write(row.xml.encode("utf-8"))
+
+    exported.select("file_name", "xml").foreachPartition(write)
 
 
 def export_import_roundtrip(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import with_day
 from blotter.operators.counts import daily_counts_all_days
 from blotter.operators.dimensions import broadcast_small
-from blotter.plans.entries import accepted_crimes, check_entries, entry_results, unique_entries
+from blotter.plans.entries import ENTRY_COLUMNS, accepted_crimes, check_entries, entry_results, unique_entries
 from blotter.plans.ingest import check_documents, crime_elements, imported_rows, quarantine_rows, spread
 from blotter.schema import DEFAULT_YEAR
-from blotter.sources.tables import append_crimes
+from blotter.sources.tables import append_crimes, read_files, write_load
 
 
 def _moment(value: dt.datetime):
@@ -38,13 +38,17 @@ def daily_refresh(docs: DataFrame, entries: DataFrame, descriptions: DataFrame,
 
     New rows are staged once in ``work_path`` (shared storage), so the
     append, the touched-day list and the quarantine all read the same rows.
+    What a run adds is named after ``since``: started again with the same
+    ``since`` and a new ``work_path``, it replaces the rows of the failed run.
+    Read the crime table and the quarantine with ``read_files``.
     """
     spark = docs.sparkSession
+    load = "refresh-" + (since.strftime("%Y%m%dT%H%M%S.%f") if since else "all")
     new_docs = docs if since is None else docs.where(F.col("modified_at") > _moment(since))
     checked_docs = check_documents(spread(new_docs), year)
     checked_docs.drop("content").write.parquet(f"{work_path}/documents")
     staged_docs = spark.read.parquet(f"{work_path}/documents")
-    quarantine_rows(staged_docs).write.mode("append").parquet(f"{quarantine_path}/documents")
+    write_load(quarantine_rows(staged_docs), f"{quarantine_path}/documents", load)
     doc_rows = imported_rows(crime_elements(staged_docs), descriptions, jurisdictions).drop("path")
 
     if since is None:
@@ -54,18 +58,17 @@ def daily_refresh(docs: DataFrame, entries: DataFrame, descriptions: DataFrame,
         new_entries = unique_entries(entries.where(F.col("entered_at") > _moment(since))) \
             .join(seen, "entry_id", "left_anti")
     checked_entries = check_entries(new_entries)
-    checked_entries.where(F.col("reject_reason").isNotNull()).drop(
-        "parsed_date", "parsed_borough", "parsed_description_id", "parsed_jurisdiction_id") \
-        .write.mode("append").parquet(f"{quarantine_path}/entries")
+    rejected = checked_entries.where(F.col("reject_reason").isNotNull()).select(*ENTRY_COLUMNS, "reject_reason")
+    write_load(rejected, f"{quarantine_path}/entries", load)
     entry_rows = accepted_crimes(entry_results(checked_entries))
 
     new_rows = doc_rows.unionByName(entry_rows)
     new_rows.write.parquet(f"{work_path}/new_rows")
     staged_rows = spark.read.parquet(f"{work_path}/new_rows")
-    append_crimes(staged_rows, crime_path)
+    append_crimes(staged_rows, crime_path, load)
 
     touched = broadcast_small(staged_rows.select(F.col("date").alias("day")).distinct())
-    crimes = with_day(spark.read.parquet(crime_path)).join(touched, "day", "left_semi").drop("day")
+    crimes = with_day(read_files(spark, crime_path)).join(touched, "day", "left_semi").drop("day")
     report = daily_counts_all_days(crimes, descriptions)
     (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(reports_path))

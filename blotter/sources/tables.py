@@ -76,11 +76,24 @@ def as_stored_crimes(rows: DataFrame) -> DataFrame:
     )
 
 
-def append_crimes(rows: DataFrame, path: str) -> None:
+def write_load(rows: DataFrame, path: str, load: str) -> None:
+    """Add rows to a table as the load of that name; read the table with :func:`read_files`.
+
+    A repeated load replaces its earlier attempt and nothing else.
+    """
+    (rows.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load").parquet(path))
+
+
+def append_crimes(rows: DataFrame, path: str, load: str | None = None) -> None:
     """Append crime rows (typed or stored) to a Parquet crime table.
 
-    Appends never overwrite, and the write commits as one job, so a failed
-    append leaves no partial rows behind.
+    The write commits as one job, so a failed append leaves no partial rows
+    behind.  With a ``load`` name, running it again does not add the rows twice.
     """
     stored = rows if rows.schema["date"].dataType.simpleString() == "string" else as_stored_crimes(rows)
-    stored.select(*[f.name for f in CRIME.fields]).write.mode("append").parquet(path)
+    stored = stored.select(*[f.name for f in CRIME.fields])
+    if load is None:
+        stored.write.mode("append").parquet(path)
+    else:
+        write_load(stored, path, load)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.sources import tables
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -29,9 +31,7 @@ def write_load(rows: DataFrame, path: str, checkpoint: str, batch_id: int) -> No
     The load is named after the stream's checkpoint folder and the batch, so a
     replayed batch replaces its earlier attempt and nothing else.
     """
-    load = f"{zlib.crc32(checkpoint.encode()):08x}-{batch_id}"
-    (rows.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load").parquet(path))
+    tables.write_load(rows, path, f"{zlib.crc32(checkpoint.encode()):08x}-{batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 import brute
 from blotter.plans import export, ingest
 from blotter.schema import DAY_DOCUMENTS
+from blotter.sources.documents import read_day_document_files
 from fixtures import bag, crimes, descriptions, jurisdictions, rows_of
 
 D = dt.date
@@ -155,7 +156,7 @@ def test_day_files_replace_earlier_file(spark, scratch):
     folder = f"{scratch}/days"
     export.write_day_files(export.export_days(c, d, j, D(2012, 1, 15), D(2012, 1, 16)), folder)
     export.write_day_files(export.export_days(c.limit(0), d, j, D(2012, 1, 15), D(2012, 1, 15)), folder)
-    back = {r.path: r.content for r in export.read_day_files(spark, folder).collect()}
+    back = {r.path.split("/")[-1]: r.content for r in read_day_document_files(spark, folder).collect()}
     assert sorted(back) == ["NYP_01_15_2012.xml", "NYP_01_16_2012.xml"]
     assert "<crime>" not in back["NYP_01_15_2012.xml"]
 
@@ -292,8 +293,6 @@ def test_whole_record_export_reads_back(spark, data_dir):
 def test_import_from_incoming_folders(spark, scratch):
     import os
 
-    from blotter.sources.documents import read_day_document_files
-
     for sub, body in (("p000/00001", doc(crime_xml())), ("p000/00002", doc(crime_xml())[:-9])):
         os.makedirs(f"{scratch}/incoming/{sub}")
         with open(f"{scratch}/incoming/{sub}/NYP_03_07_2012.xml", "w", encoding="utf-8") as f:

@@ -7,6 +7,7 @@ import uuid
 from blotter.plans import normalize, refresh
 from blotter.schema import CRIME, CRIME_ENTRIES, DAY_DOCUMENTS
 from blotter.sources import jdbc
+from blotter.sources.tables import read_files
 from fixtures import crimes, descriptions, jurisdictions
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -47,12 +48,13 @@ def test_refresh_rewrites_only_touched_days(spark, scratch):
     ents = spark.createDataFrame([(9, dt.datetime(2012, 1, 1), "02/29/2012", "1", "1", "1"),
                                   (9, dt.datetime(2012, 3, 1), "02/29/2012", "1", "1", "1"),
                                   (10, dt.datetime(2012, 3, 1), "11/15/2012", "4", "2", "1")], CRIME_ENTRIES)
-    out = refresh.daily_refresh(docs, ents, descriptions(spark), jurisdictions(spark), f"{scratch}/crime",
-                                f"{scratch}/reports", f"{scratch}/quarantine", f"{scratch}/work",
-                                since=dt.datetime(2012, 2, 1))
+    for attempt in ("first", "again"):  # a repeated refresh adds nothing
+        out = refresh.daily_refresh(docs, ents, descriptions(spark), jurisdictions(spark), f"{scratch}/crime",
+                                    f"{scratch}/reports", f"{scratch}/quarantine", f"{scratch}/{attempt}",
+                                    since=dt.datetime(2012, 2, 1))
     days = {r.date for r in out.collect()}
     assert days == {dt.date(2012, 1, 15), dt.date(2012, 11, 15)}
-    assert spark.read.parquet(f"{scratch}/crime").count() == base.count() + 2
+    assert read_files(spark, f"{scratch}/crime").count() == base.count() + 2
     report = {(r.date, r.borough, r.description): r.n for r in spark.read.parquet(f"{scratch}/reports").collect()}
     assert report[(dt.date(2012, 1, 15), "BRONX", "BURGLARY")] == 1
     assert report[(dt.date(2012, 11, 15), "QUEENS", "GRAND LARCENY")] == 3
