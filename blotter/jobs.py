@@ -1,7 +1,9 @@
 """Entry points: one function per job, taking a session and the tables folder.
 
 Each reads the tables it needs from ``folder`` (Parquet datasets named after
-the tables) and returns the job's result as a lazy DataFrame.  Parameters
+the tables) and returns the job's result as a lazy DataFrame.  Jobs that store
+rows or files do so in the folder ``target``, by default a new one under the
+shared folder of ``spark.checkpoint.dir``.  Parameters
 default to the original reports' settings: the year 2012, the category
 "grand larceny", the day 2012-05-06 and the month of January.
 """
@@ -9,6 +11,7 @@ default to the original reports' settings: the year 2012, the category
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +19,8 @@ from blotter.operators import counts, quality, reports
 from blotter.operators import daily_stats as stats
 from blotter.plans import entries, export, ingest, normalize
 from blotter.schema import DEFAULT_CATEGORY, DEFAULT_YEAR
-from blotter.sources.tables import Tables
+from blotter.session import run_dir
+from blotter.sources.tables import Tables, table_path
 
 REPORT_DAY = dt.date(2012, 5, 6)
 RECAP_MONTH = 1
@@ -213,14 +217,25 @@ def approx_top_crimes(spark: SparkSession, folder: str, share: float = 0.01) ->
     return quality.approx_top_crimes(t.crime, t.crime_description, share)
 
 
-def normalize_crime_table(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.normalize_crime_table(Tables(spark, folder).crime)
+def normalize_crime_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the typed crime table to ``target`` and return it; rows without a day go to a table beside it."""
+    out = target or run_dir(spark, "normalize_crime_table")
+    typed = table_path(out, "typed_crime")
+    normalize.write_typed_crimes(Tables(spark, folder).crime, typed, table_path(out, "undated_crime"))
+    return spark.read.parquet(typed).drop("year")
 
 
 # Manual entries --------------------------------------------------------------
 
-def insert_crimes(spark: SparkSession, folder: str) -> DataFrame:
-    return entries.insert_crimes(Tables(spark, folder).crime_entries)
+def insert_crimes(spark: SparkSession, folder: str, target: str | None = None, load: str | None = None) -> DataFrame:
+    """Save the keyed entries to the crime table in ``target`` and return the result of each.
+
+    Give a failed run its ``load`` name again to replace what it had written.
+    """
+    out = target or run_dir(spark, "insert_crimes")
+    return entries.insert_into_tables(
+        Tables(spark, folder).crime_entries, table_path(out, "crime"), table_path(out, "rejected_entries"),
+        table_path(out, "accepted_entries"), load or uuid.uuid4().hex)
 
 
 def entry_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,14 +261,25 @@ def document_crime_rows(spark: SparkSession, folder: str, year: int = DEFAULT_YE
     return ingest.document_crime_rows(ingest.spread(Tables(spark, folder).day_documents), year)
 
 
-def import_days(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def import_days(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, target: str | None = None,
+                load: str | None = None, positional: bool = False) -> DataFrame:
+    """Import the day documents into the crime table in ``target`` and return the imported rows.
+
+    Invalid files go to a table beside it.  Give a failed run its ``load`` name
+    again to replace what it had written.
+    """
     t = Tables(spark, folder)
-    return ingest.import_days(ingest.spread(t.day_documents), t.crime_description, t.jurisdiction, year)
+    work = run_dir(spark, "import_days")
+    out = target or work
+    return ingest.import_into_tables(
+        ingest.spread(t.day_documents), t.crime_description, t.jurisdiction, table_path(out, "crime"),
+        table_path(out, "invalid_documents"), f"{work}/checked", year, positional, load or uuid.uuid4().hex)
 
 
-def import_days_positional(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    t = Tables(spark, folder)
-    return ingest.import_days_positional(ingest.spread(t.day_documents), t.crime_description, t.jurisdiction, year)
+def import_days_positional(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, target: str | None = None,
+                           load: str | None = None) -> DataFrame:
+    """:func:`import_days` reading header and fields by position, for files with renamed tags."""
+    return import_days(spark, folder, year, target, load, positional=True)
 
 
 def unresolved_document_labels(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -282,10 +308,17 @@ def day_document_rows(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
 
 
 def export_days(spark: SparkSession, folder: str, start: dt.date | None = None,
-                end: dt.date | None = None) -> DataFrame:
-    """Export every day from ``start`` to ``end``; by default the whole record."""
+                end: dt.date | None = None, target: str | None = None) -> DataFrame:
+    """Write a file to ``target`` for every day from ``start`` to ``end`` and return the documents.
+
+    By default the whole record is exported.
+    """
     t = Tables(spark, folder)
-    return export.export_days(t.crime, t.crime_description, t.jurisdiction, start, end)
+    work = run_dir(spark, "export_days")
+    export.export_days(t.crime, t.crime_description, t.jurisdiction, start, end).write.parquet(f"{work}/documents")
+    exported = spark.read.parquet(f"{work}/documents")
+    export.write_day_files(exported, target or f"{work}/files")
+    return exported
 
 
 def export_import_roundtrip(spark: SparkSession, folder: str, start: dt.date = dt.date(DEFAULT_YEAR, 1, 1),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,9 +36,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Stream checkpoints, job outputs and lineage cuts go there, because every
-    executor can reach it and it outlives a lost executor.
+    executor can reach it and it outlives a lost executor.  A local session
+    without that setting gets a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and context.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="run-")
+        context.setCheckpointDir(root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")

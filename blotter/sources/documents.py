@@ -12,7 +12,6 @@ def read_day_document_files(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read whole into one row, in the same layout as the
     ``day_documents`` table, so every import job accepts the result.
     """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.xml").text(folder))
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.xml")
     return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"),
                         F.col("_metadata.file_modification_time").alias("modified_at"))

@@ -85,6 +85,14 @@ def write_load(rows: DataFrame, path: str, load: str) -> None:
      .partitionBy("load").parquet(path))
 
 
+def append_rows(rows: DataFrame, path: str, load: str | None = None) -> None:
+    """Add rows to a table, as a named load if ``load`` is given."""
+    if load is None:
+        rows.write.mode("append").parquet(path)
+    else:
+        write_load(rows, path, load)
+
+
 def append_crimes(rows: DataFrame, path: str, load: str | None = None) -> None:
     """Append crime rows (typed or stored) to a Parquet crime table.
 
@@ -92,8 +100,4 @@ def append_crimes(rows: DataFrame, path: str, load: str | None = None) -> None:
     behind.  With a ``load`` name, running it again does not add the rows twice.
     """
     stored = rows if rows.schema["date"].dataType.simpleString() == "string" else as_stored_crimes(rows)
-    stored = stored.select(*[f.name for f in CRIME.fields])
-    if load is None:
-        stored.write.mode("append").parquet(path)
-    else:
-        write_load(stored, path, load)
+    append_rows(stored.select(*[f.name for f in CRIME.fields]), path, load)
