@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -18,17 +19,18 @@ from blotter.sources.tables import read_table
 MIN_COSINE = 0.9
 
 # Vectors that a cell should hold, and the most cells there are.
-CELL_VECTORS = 2000
+CELL_VECTORS = 8192
 MAX_CELLS = 4096
 
 # Sampled vectors per cell that the centres are fitted on.
 FIT_VECTORS = 40
 
-# A vector also visits the cells whose centre is nearly as close as its own, by this difference in cosine.
-MARGIN = 0.2
+# Vectors per side that one task compares, and those per side of one cosine product.
+BLOCK = 8192
+PRODUCT = 1024
 
-# Vectors per side of one cosine product.
-BLOCK = 1024
+# What rounding may add to a difference of cosines.
+ROUNDING = 1e-6
 
 
 def spherical_k_means(vectors: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
@@ -75,8 +77,15 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
             .groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
 
 
-def in_cells(distinct: DataFrame, cell_vectors: int, margin: float) -> DataFrame:
-    """Each vector in its own cell (``home``) and in those that it visits."""
+def in_cells(distinct: DataFrame, cell_vectors: int, min_cosine: float) -> DataFrame:
+    """Each vector with its own cell (``home``) and all in which it is compared (``cells``).
+
+    Let u be at home in cell a and v in cell b, at a cosine of at least
+    ``min_cosine``.  As v is no closer to centre a than to b, u is closer to a by
+    at most sqrt(1 - min_cosine^2) times the distance of the centres.  So u
+    meets v if it visits each cell within that bound.  One of the two has to
+    travel: vectors visit only cells of a lower number than their own.
+    """
     n = distinct.count()
     cells = min(MAX_CELLS, max(1, math.ceil(n / cell_vectors)))
     order = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
@@ -85,21 +94,26 @@ def in_cells(distinct: DataFrame, cell_vectors: int, margin: float) -> DataFrame
     centres = spherical_k_means(unit_rows(sample), min(cells, len(sample))) if len(sample) else np.zeros((0, 1))
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
 
+    reach = math.sqrt(1 - min_cosine ** 2)
+
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres = shared.value
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            units = unit_rows(batch.column("embedding"))
-            closeness = units @ shared.value.T
-            best = closeness.max(1, keepdims=True)
-            rows, cell = np.nonzero(closeness >= best - margin)
-            at = pa.array(rows)
-            yield pa.record_batch(
-                [pa.array(cell, pa.int32()), pa.array(cell == closeness.argmax(1)[rows]), batch.column("id").take(at),
-                 batch.column("copies").take(at), pa.array([row.tobytes() for row in units], pa.binary()).take(at)],
-                ["cell", "home", "id", "copies", "unit"])
-
-    return distinct.mapInArrow(of_batches, "cell int, home boolean, id long, copies long, unit binary")
+            for first in range(0, batch.num_rows, PRODUCT):
+                part = batch.slice(first, PRODUCT)
+                units = unit_rows(part.column("embedding"))
+                closeness = units @ centres.T
+                home = closeness.argmax(1)
+                apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+                visited = closeness.max(1, keepdims=True) - closeness <= reach * apart + ROUNDING
+                rows, cells = np.nonzero(visited & (np.arange(len(centres)) <= home[:, None]))
+                cuts = pa.array(np.searchsorted(rows, np.arange(len(units) + 1)), pa.int32())
+                yield pa.record_batch(
+                    [pa.array(home, pa.int32()), pa.ListArray.from_arrays(cuts, pa.array(cells, pa.int32())),
+                     part.column("id"), part.column("copies"), pa.array([row.tobytes() for row in units], pa.binary())],
+                    ["home", "cells", "id", "copies", "unit"])
+
+    return distinct.mapInArrow(of_batches, "home int, cells array<int>, id long, copies long, unit binary")
 
 
 def compared(placed: DataFrame, min_cosine: float) -> DataFrame:
@@ -107,8 +121,10 @@ def compared(placed: DataFrame, min_cosine: float) -> DataFrame:
 
     Returns ``id``, ``n`` (rows linked to it in this block) and ``other`` (the
     smallest id of its group in this block) for the vectors with a link.
-    Every vector is at home in one cell, so no link is counted twice.
+    Two vectors at home in a cell meet twice, and each time the link counts for
+    one of them.  A visitor meets a home vector once, and it counts for both.
     """
+    placed = placed.withColumn("cell", F.explode("cells")).withColumn("home", F.col("home") == F.col("cell"))
     sizes = F.broadcast(placed.groupBy("cell").agg(
         F.ceil(F.sum(F.col("home").cast("int")) / BLOCK).cast("int").alias("own_blocks"),
         F.ceil(F.count("*") / BLOCK).cast("int").alias("all_blocks")))
@@ -118,29 +134,32 @@ def compared(placed: DataFrame, min_cosine: float) -> DataFrame:
            .withColumn("all", F.explode(F.sequence(F.lit(0), F.col("all_blocks") - 1))).withColumn("left", F.lit(True)))
     others = (sided.withColumn("all", F.pmod(block, F.col("all_blocks")))
               .withColumn("own", F.explode(F.sequence(F.lit(0), F.col("own_blocks") - 1))).withColumn("left", F.lit(False)))
-    columns = ["cell", F.col("own").cast("int"), F.col("all").cast("int"), "left", "id", "copies", "unit"]
+    columns = ["cell", F.col("own").cast("int"), F.col("all").cast("int"), "left", "home", "id", "copies", "unit"]
 
     def of_block(rows: pd.DataFrame) -> pd.DataFrame:
         sides = []
         for side in (rows[rows["left"]], rows[~rows["left"]]):
-            units = np.frombuffer(b"".join(side["unit"]), np.float64).reshape(len(side), -1) if len(side) else None
-            sides.append((units, side["id"].to_numpy(), side["copies"].to_numpy()))
-        (a, left, _), (b, right, copies) = sides
-        if a is None or b is None:
-            return pd.DataFrame({"id": [], "n": [], "other": []}).astype("int64")
-        near = (a @ b.T >= min_cosine) & (left[:, None] != right)
-        low, high = linked_groups(near, left, right)
-        found, met = near.any(1), near.any(0)
-        return pd.DataFrame({"id": np.concatenate([left[found], right[met]]),
-                             "n": np.concatenate([(near @ copies)[found], np.zeros(met.sum(), np.int64)]),
-                             "other": np.concatenate([low[found], high[met]])})
+            parts = (side.iloc[k:k + PRODUCT] for k in range(0, len(side), PRODUCT))
+            sides.append([(np.frombuffer(b"".join(part["unit"]), np.float64).reshape(len(part), -1),
+                           *(part[name].to_numpy() for name in ("id", "copies", "home"))) for part in parts])
+        found = [np.zeros((3, 0), np.int64)]
+        for (a, left, own_copies, _), (b, right, copies, at_home) in itertools.product(*sides):
+            near = a @ b.T >= min_cosine
+            if not near.any():
+                continue
+            near &= left[:, None] != right
+            low, high = linked_groups(near, left, right)
+            linked, met = near.any(1), near.any(0)
+            found.append(np.stack([np.concatenate([left[linked], right[met]]),
+                                   np.concatenate([(near @ copies)[linked], np.where(at_home, 0, own_copies @ near)[met]]),
+                                   np.concatenate([low[linked], high[met]])]))
+        return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["id", "n", "other"])
 
     return own.select(*columns).unionByName(others.select(*columns)).groupBy("cell", "own", "all").applyInPandas(
         of_block, "id long, n long, other long")
 
 
-def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_vectors: int = CELL_VECTORS,
-                    margin: float = MARGIN) -> DataFrame:
+def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_vectors: int = CELL_VECTORS) -> DataFrame:
     """Link the vectors whose cosine is at least ``min_cosine`` and group them.
 
     Returns a row per row of ``vectors``: ``vec_id``, ``n_links`` (other rows
@@ -150,13 +169,15 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_vec
     components, and rows without a ``vec_id``, link with nothing.
 
     Vectors are compared within cells around centres fitted on a sample; all
-    are placed.  A link across cells is found because a vector visits each
-    cell whose centre is within ``margin`` of its best.  It can be missed only
-    if the two vectors differ by more than that along the line between the
-    centres.  Equal vectors are compared once.
+    are placed.  No link is lost between cells, because a vector visits each
+    cell that can hold one of its links.  The clearer the clusters, the fewer
+    these are; vectors without any clusters are all compared with each other.
+    Equal vectors are compared once.  ``min_cosine`` is from 0 to 1.
     """
+    if not 0 <= min_cosine <= 1:
+        raise ValueError("the smallest cosine must be from 0 to 1")
     distinct = checkpointed(distinct_vectors(vectors))
-    found = checkpointed(compared(checkpointed(in_cells(distinct, cell_vectors, margin)), min_cosine))
+    found = checkpointed(compared(checkpointed(in_cells(distinct, cell_vectors, min_cosine)), min_cosine))
     groups = connected_components(found.select("id", "other"))
     links = found.groupBy("id").agg(F.sum("n").alias("n"))
     known = (distinct.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")

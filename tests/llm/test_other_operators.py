@@ -34,7 +34,20 @@ def test_embedding_groups_equal_all_pairs(spark):
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
     odd = [(1000, None), (1001, [0.0] * 32), (1002, [None] * 32), (1003, [float("nan")] * 32), (1004, [1.0])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    found = {r.vec_id: r for r in embedding_dedup.near_duplicates(table, cell_vectors=60, margin=0.3).collect()}
+    found = {r.vec_id: r for r in embedding_dedup.near_duplicates(table, cell_vectors=60).collect()}
     links = np.array([found[k].n_links for k in range(320)])
-    assert links.sum() >= 0.99 * (near.sum() - 320) and (links <= near.sum(1) - 1).all()
+    assert (links == near.sum(1) - 1).all()
     assert all(found[k].n_links == 0 and found[k].component_id == k and found[k].kept for k, _ in odd)
+
+
+def test_no_link_between_cells_is_lost(spark):
+    pick = np.random.default_rng(6)
+    units = pick.normal(size=(300, 32))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    aside = pick.normal(size=(300, 32))
+    aside -= (aside * units).sum(1, keepdims=True) * units
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    pairs = np.concatenate([units, 0.91 * units + np.sqrt(1 - 0.91 ** 2) * aside])
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(pairs)], "vec_id long, embedding array<double>")
+    found = embedding_dedup.near_duplicates(table, cell_vectors=60).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(k, 1, k % 300) for k in range(600)}
