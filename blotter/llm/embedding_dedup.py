@@ -22,7 +22,7 @@ MIN_COSINE = 0.9
 CELL_VECTORS = 8192
 MAX_CELLS = 4096
 
-# Sampled vectors per cell that the centres are fitted on.
+# The most sampled vectors per cell that the centres are fitted on.
 FIT_VECTORS = 40
 
 # Vectors per side that one task compares, and those per side of one cosine product.
@@ -37,7 +37,8 @@ def spherical_k_means(vectors: np.ndarray, cells: int, rounds: int = 10) -> np.n
     """Unit vectors that are the centres of ``cells`` groups of unit vectors."""
     centres = vectors[np.linspace(0, len(vectors) - 1, cells).astype(int)]
     for _ in range(rounds):
-        nearest = (vectors @ centres.T).argmax(1)
+        nearest = np.concatenate([(vectors[k:k + PRODUCT] @ centres.T).argmax(1)
+                                  for k in range(0, len(vectors), PRODUCT)])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, vectors)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -77,6 +78,14 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
             .groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
 
 
+def fitting_sample(distinct: DataFrame, n: int, size: int) -> DataFrame:
+    """At most ``size`` of ``n`` vectors, chosen by a hash of their ids."""
+    order = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
+    # Twice as many pass the filter, so that hardly ever fewer than ``size`` are left to sort.
+    return (distinct.where(order < F.lit(min(1.0, 2 * size / max(n, 1)) * (1 << 30)))
+            .orderBy(order, "id").limit(size).select("embedding"))
+
+
 def in_cells(distinct: DataFrame, cell_vectors: int, min_cosine: float) -> DataFrame:
     """Each vector with its own cell (``home``) and all in which it is compared (``cells``).
 
@@ -88,9 +97,7 @@ def in_cells(distinct: DataFrame, cell_vectors: int, min_cosine: float) -> DataF
     """
     n = distinct.count()
     cells = min(MAX_CELLS, max(1, math.ceil(n / cell_vectors)))
-    order = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
-    sample = distinct.where(order < F.lit(min(1.0, cells * FIT_VECTORS * 4 / max(n, 1)) * (1 << 30)))
-    sample = sample.orderBy("id").select("embedding").toArrow()["embedding"].combine_chunks()
+    sample = fitting_sample(distinct, n, cells * FIT_VECTORS).toArrow()["embedding"].combine_chunks()
     centres = spherical_k_means(unit_rows(sample), min(cells, len(sample))) if len(sample) else np.zeros((0, 1))
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
 

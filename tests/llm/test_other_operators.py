@@ -51,3 +51,9 @@ def test_no_link_between_cells_is_lost(spark):
     table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(pairs)], "vec_id long, embedding array<double>")
     found = embedding_dedup.near_duplicates(table, cell_vectors=60).collect()
     assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(k, 1, k % 300) for k in range(600)}
+
+
+def test_centres_are_fitted_on_a_bounded_sample(spark):
+    table = spark.range(5000).selectExpr("id", "array(id + 1D, 1D) AS embedding")
+    assert embedding_dedup.fitting_sample(table, 5000, 80).count() == 80
+    assert embedding_dedup.fitting_sample(table, 5000, 6000).count() == 5000
