@@ -20,7 +20,7 @@ UNDETERMINED = "und"
 # Trigrams of bytes are hashed to this many features.
 FEATURES = 1 << 15
 
-# Documents per language that the weights are fitted on; the document frequencies cover all.
+# Different texts per language that the weights are fitted on; the document frequencies cover all rows.
 FIT_DOCUMENTS = 600
 
 # Share of them that sets the temperature instead.
@@ -139,24 +139,33 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
     return int(found[FEATURES]), found[:FEATURES]
 
 
+def fitting_sample(labelled: DataFrame) -> DataFrame:
+    """About ``FIT_DOCUMENTS`` different texts of each ``lang``, or all, with their ``share`` (0 to 1) in hash order.
+
+    Copies of a text count once, so that they neither crowd out other texts nor
+    fill the sample.
+    """
+    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+    sizes = hashed.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n"))
+    share = F.pmod("hash", F.lit(1 << 20)) / float(1 << 20) * F.col("n") / FIT_DOCUMENTS
+    return (hashed.join(F.broadcast(sizes), "lang").withColumn("share", share).where("share < 1")
+            .dropDuplicates(["lang", "hash"]).select("text", "lang", "share"))
+
+
 def fit(labelled: DataFrame) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all rows.
 
     Document frequencies are counted over all of them.  The weights are fitted
-    on a sample of about ``FIT_DOCUMENTS`` texts per language, chosen by hash,
-    of which a part sets the temperature.  Rows with a null text or language
+    on a sample of about ``FIT_DOCUMENTS`` different texts per language, chosen
+    by hash, of which a part sets the temperature.  Rows with a null text or language
     are left out.  Without any rows the model knows no language.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    languages = sorted(sizes)
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
     total, frequency = document_frequencies(labelled.select("text"))
     idf = np.log((1 + total) / (1 + frequency)) + 1
     if not languages:
         return LanguageModel([], idf, np.zeros((FEATURES, 0)))
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    wanted = F.element_at(F.create_map(*(F.lit(x) for name in languages for x in (name, FIT_DOCUMENTS / sizes[name]))),
-                          F.col("lang"))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +177,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
                      pa.ListArray.from_arrays(cuts, pa.array(counts, pa.int32()))],
                     ["lang", "share", "features", "counts"])
 
-    sample = (labelled.withColumn("share", share / wanted).where("share < 1")
+    sample = (fitting_sample(labelled)
               .mapInArrow(of_batches, "lang string, share double, features array<int>, counts array<int>").toArrow())
     sample = sample.sort_by([("share", "ascending"), ("lang", "ascending")])
     examples = []
