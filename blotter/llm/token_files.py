@@ -65,8 +65,10 @@ class WordEncoder:
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
         raw = (text or "").encode()
-        # Names of special tokens, such as <|endoftext|>, depend on case.
-        words = raw.split() if b"<|" in raw else raw.lower().split()
+        # Names of special tokens, such as <|endoftext|>, depend on case.  So do letters before a combining mark
+        # (U+0300 to U+036F): the tokenizer composes them first, and some pairs compose only in small letters.
+        kept = b"<|" in raw or b"\xcc" in raw or b"\xcd" in raw
+        words = raw.split() if kept else raw.lower().split()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         ids = list(map(self.known.get, words))

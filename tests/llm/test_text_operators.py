@@ -82,6 +82,10 @@ def test_large_buckets_link_like_small_ones(spark, monkeypatch):
 def test_token_files_round_trip(docs, spark, tmp_path):
     path = token_files.default_tokenizer()
     plain = token_files.Tokenizer.from_file(path)
+    # Made-up words whose capital letters have no composed form with their mark.
+    marked = ["H\u0331a", "T\u0308a", "W\u030aa", "Y\u030aa", "J\u030ca", "T\u0344a"]
+    docs = docs.unionByName(spark.createDataFrame(
+        [(100 + k, text, None, None, None, None) for k, text in enumerate(marked)], DOCS))
     expected = collections.Counter()
     for name, text in local(docs):
         ids = plain.encode(text, add_special_tokens=False).ids + [1]
@@ -151,6 +155,13 @@ def test_languages_and_toxicity_of_held_out_rows(spark):
     assert len(toxic) == 303 and sum(toxic[k].predicted == int(k % 5 == 0) for k in held) >= 0.9 * len(held)
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    copied = spark.range(20000).selectExpr("'la la' AS text", "'aa' AS lang")
+    others = spark.range(1000).selectExpr("concat('ka ', id) AS text", "'aa' AS lang")
+    sample = [row.text for row in language_id.fitting_sample(copied.unionByName(others)).collect()]
+    assert 500 <= len(sample) <= 700 and len(set(sample)) == len(sample)
+
+
 @pytest.mark.parametrize("operator", [mixing.mix, simhash.near_duplicates, suffix_dedup.remove_repeats,
                                       language_id.identify, simhash.deduplicated, mixing.mixed_documents])
 def test_empty_tables_give_empty_results(docs, operator):
