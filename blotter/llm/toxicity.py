@@ -1,4 +1,9 @@
-"""Toxicity scores from two character language models, one of toxic and one of ordinary text."""
+"""Toxicity scores from the words of a text and from two character language models.
+
+The table of words grows with the corpus and covers all scripts.  The
+character models, one of toxic and one of ordinary text, have a fixed size and
+speak for words that were never seen.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.folds import FOLDS, fold, held_out
-from blotter.llm.textbytes import blocks, spaced_lower
+from blotter.llm.runtime import checkpointed, stored
+from blotter.llm.textbytes import blocks, rolling_sums, spaced_lower, string_ranks
 from blotter.sources.tables import read_table
 
 # Text is read as 32 symbols: a gap, a-z, and five for the bytes of other letters.
@@ -25,6 +31,18 @@ FLOOR = -0.5
 # Log ratios are kept as whole numbers of this size, in one byte each.
 STEP = 1 / 16
 
+# A word leans on the overall share of toxic text as if it had been seen in so many more texts.
+PRIOR_TEXTS = 4
+
+# Standard errors of a word's log ratio that may be accidental.
+ERRORS = 2
+
+# The most words that are sent to all tasks; these are the frequent ones, and the others are joined.
+FREQUENT_WORDS = 1 << 17
+
+# Words are dealt to this many slots by hash; one whose slot holds no telling word needs no join.
+SLOTS = 1 << 22
+
 _SYMBOL = np.zeros(256, np.int32)
 _SYMBOL[97:123] = np.arange(1, 27)
 _SYMBOL[128:] = 27 + np.arange(128, 256) % 5
@@ -46,20 +64,130 @@ def grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, rows[:n][inside], codes[inside]
 
 
-def count_grams(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all runs of symbols in ``text``, and how often each occurs in ordinary and in toxic text."""
+_IN_WORD = np.zeros(256, bool)
+_IN_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+
+
+def distinct_words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """First row, number of texts, and row and 64-bit hash of the different words of each, for runs of texts.
+
+    Characters of three and more bytes belong to scripts of which many don't
+    part words; each counts as a word together with the next.
+    """
+    for first, data, bounds in blocks(spaced_lower(texts)):
+        inside = _IN_WORD[data]
+        # Signs and punctuation: U+0080 to U+00BF, U+2000 to U+2FFF, U+3000 to U+303F.
+        signs = np.flatnonzero(data == 0xC2)
+        inside[signs] = inside[signs + 1] = False
+        signs = np.flatnonzero(data >= 0xE2)
+        signs = signs[(data[signs] == 0xE2) | (data[signs] == 0xE3) & (data[signs + 1] == 0x80)]
+        inside[signs] = inside[signs + 1] = inside[signs + 2] = False
+        wide = np.flatnonzero(inside & (data >= 0xE0))
+        after = wide + 3 + (data[wide] >= 0xF0)
+        wide_ends = after + np.where(inside[after] & (data[after] >= 0xE0), 3 + (data[after] >= 0xF0), 0)
+        inside[wide] = inside[wide + 1] = inside[wide + 2] = inside[after - 1] = False
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        starts, ends = np.concatenate([edges[::2], wide]), np.concatenate([edges[1::2], wide_ends])
+        words = string_ranks(rolling_sums(data), starts, ends).view(np.int64)
+        rows = np.searchsorted(bounds, starts, "right") - 1
+        order = np.lexsort((words, rows))
+        words, rows = words[order], rows[order]
+        new = np.ones(len(words), bool)
+        new[1:] = (words[1:] != words[:-1]) | (rows[1:] != rows[:-1])
+        yield first, len(bounds) - 1, rows[new], words[new]
+
+
+def count_runs(labelled: DataFrame) -> DataFrame:
+    """``n`` and, of these, ``toxic`` for each ``code``: occurrences of a run of symbols (``gram``), or texts with a word."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int32)
-            for first, rows, codes in grams(batch.column("text")):
-                found, counts = np.unique(codes * 2 + toxic[first + rows], return_counts=True)
-                yield pa.record_batch([pa.array(found // 2, pa.int32()), pa.array(np.where(found % 2, 0, counts)),
-                                       pa.array(np.where(found % 2, counts, 0))], ["code", "ordinary", "toxic"])
+            toxic, texts = batch.column("toxic").to_numpy(zero_copy_only=False), batch.column("text")
+            words = ((first, rows, codes) for first, _, rows, codes in distinct_words(texts))
+            for gram, runs in ((True, grams(texts)), (False, words)):
+                for first, rows, codes in runs:
+                    found, at = np.unique(codes, return_inverse=True)
+                    yield pa.record_batch(
+                        [pa.array(np.full(len(found), gram)), pa.array(found, pa.int64()),
+                         pa.array(np.bincount(at, minlength=len(found))),
+                         pa.array(np.bincount(at, toxic[first + rows], len(found)).astype(np.int64))],
+                        ["gram", "code", "n", "toxic"])
+
+    return stored(labelled.select("text", "toxic").mapInArrow(of_batches, "gram boolean, code long, n long, toxic long")
+                  .groupBy("gram", "code").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")), "run-counts")
+
+
+def word_ratios(counts: DataFrame) -> DataFrame:
+    """``word``, ``n`` (texts with it) and ``ratio`` for all words of ``count_runs``.
+
+    The ratio is the log of the word's chance in toxic over that in ordinary
+    text, brought nearer to 0 by what may be accidental, but at least ``FLOOR``.
+    """
+    counts = counts.where("NOT gram").withColumnRenamed("code", "word")
+    total = counts.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).first()
+    share = ((total.toxic or 0) + 1) / ((total.n or 0) + 2)
+    toxic = F.col("toxic") + PRIOR_TEXTS * share
+    ordinary = F.col("n") - F.col("toxic") + PRIOR_TEXTS * (1 - share)
+    ratio = F.log(toxic / share) - F.log(ordinary / (1 - share))
+    sure = F.signum(ratio) * F.greatest(F.abs(ratio) - ERRORS * F.sqrt(1 / toxic + 1 / ordinary), F.lit(0.0))
+    return counts.select("word", "n", F.greatest(sure, F.lit(FLOOR)).alias("ratio"))
+
+
+def word_evidence(documents: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Add ``words`` to ``documents``: the mean ratio of the text's different words, 0 for words never seen.
+
+    Fewer than ``FREQUENT_WORDS`` words can have more than that part of all
+    counts.  They are looked up in each task; the other words are joined.
+    """
+    total = ratios.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") > total / FREQUENT_WORDS
+    known = ratios.where(frequent).select("word", "ratio").orderBy("word").toArrow()
+    # The last entry is for words that are not in the table.
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (np.append(known["word"].to_numpy(), np.iinfo(np.int64).max), np.append(known["ratio"].to_numpy(), 0.0)))
+
+    telling = ratios.where(~frequent & (F.col("ratio") != 0)).select("word", "ratio")
+    slots = telling.select(F.col("word").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")).distinct().toArrow()["slot"]
+    filled = np.zeros(SLOTS, bool)
+    filled[slots.to_numpy()] = True
+    shared_slots = documents.sparkSession.sparkContext.broadcast(filled)
+
+    def looked_up(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(shared.value[0], words)
+        return shared.value[0][at] == words, shared.value[1][at]
+
+    @F.arrow_udf("total double, n long")
+    def of_frequent(texts: pa.Array) -> pa.Array:
+        sums, sizes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+        for first, n, rows, words in distinct_words(texts):
+            hit, ratio = looked_up(words)
+            sums[first:first + n] = np.bincount(rows, np.where(hit, ratio, 0), n)
+            sizes[first:first + n] = np.bincount(rows, minlength=n)
+        return pa.StructArray.from_arrays([pa.array(sums), pa.array(sizes)], ["total", "n"])
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, rows, words in distinct_words(batch.column("text")):
+                rare = ~looked_up(words)[0] & shared_slots.value[words & (SLOTS - 1)]
+                yield pa.record_batch([batch.column("text_hash").take(pa.array(first + rows[rare])),
+                                       pa.array(words[rare])], ["text_hash", "word"])
+
+    hashed = documents.withColumn("text_hash", F.xxhash64("text"))
+    # Copies of a text have the same words, which count once.
+    rare = (hashed.select("text_hash", "text").mapInArrow(others, "text_hash long, word long")
+            .join(telling.hint("merge"), "word")
+            .groupBy("word", "text_hash").agg(F.first("ratio").alias("ratio"))
+            .groupBy("text_hash").agg(F.sum("ratio").alias("rare")))
+    return (hashed.withColumn("found", of_frequent("text")).drop("text").join(rare, "text_hash", "left")
+            .withColumn("words", (F.col("found.total") + F.coalesce("rare", F.lit(0.0))) / F.greatest("found.n", F.lit(1)))
+            .drop("text_hash", "found", "rare"))
+
 
-    table = (labelled.select("text", "toxic").mapInArrow(of_batches, "code int, ordinary long, toxic long")
-             .groupBy("code").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow())
-    return table["code"].to_numpy(), np.stack([table["ordinary"].to_numpy(), table["toxic"].to_numpy()])
+def count_grams(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all runs of symbols, and how often each occurs in ordinary and in toxic text."""
+    table = counts.where("gram").select("code", "n", "toxic").toArrow()
+    toxic = table["toxic"].to_numpy()
+    return table["code"].to_numpy(), np.stack([table["n"].to_numpy() - toxic, toxic])
 
 
 def shared_backoff(codes: np.ndarray) -> np.ndarray:
@@ -122,17 +250,17 @@ def evidence(documents: DataFrame, table: Broadcast) -> DataFrame:
     return documents.withColumn("evidence", mean("text"))
 
 
-def calibrate(values: np.ndarray, labels: np.ndarray, counts: np.ndarray, ridge: float = 1e-6) -> tuple[float, float]:
-    """Slope and offset of a logistic regression on one variable, by Newton steps."""
-    x = np.stack([values, np.ones(len(values))], axis=1)
-    penalty = np.array([ridge, ridge]) * max(counts.sum(), 1)
-    w = np.zeros(2)
+def calibrate(values: np.ndarray, labels: np.ndarray, counts: np.ndarray, ridge: float = 1e-6) -> list[float]:
+    """Slopes and offset of a logistic regression on the columns of ``values``, by Newton steps."""
+    x = np.column_stack([values, np.ones(len(values))])
+    penalty = np.full(x.shape[1], ridge) * max(counts.sum(), 1)
+    w = np.zeros(x.shape[1])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (counts * (labels - chance)) - penalty * w
-        curve = (x * (counts * chance * (1 - chance))[:, None]).T @ x + np.diag(penalty) + 1e-9 * np.eye(2)
+        curve = (x * (counts * chance * (1 - chance))[:, None]).T @ x + np.diag(penalty) + 1e-9 * np.eye(len(w))
         w = w + np.linalg.solve(curve, slope)
-    return float(w[0]), float(w[1])
+    return w.tolist()
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -140,8 +268,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1
     from a score of 0.5).  Three of the four learning folds are counted for the
-    language models, over their whole texts; the fourth sets how the difference
-    of the mean log-likelihoods becomes a chance.  Null and empty texts get the
+    words and the language models, over their whole texts; the fourth sets how
+    the evidence of both becomes a chance.  Null and empty texts get the
     score of a text that speaks for neither class.  Of several labels for a
     ``doc_id`` the highest counts; null labels count for nothing.
     """
@@ -149,13 +277,16 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     learned = documents.select("doc_id", "text").where(fold(F.col("doc_id")) != 0).join(
         toxic.hint("merge"), "doc_id")
     last = fold(F.col("doc_id")) == FOLDS - 1
-    table = documents.sparkSession.sparkContext.broadcast(log_ratios(*count_grams(learned.where(~last))))
-    binned = (evidence(learned.where(last), table).groupBy(F.round("evidence", 4).alias("value"), "toxic")
+    counts = count_runs(learned.where(~last))
+    table = documents.sparkSession.sparkContext.broadcast(log_ratios(*count_grams(counts)))
+    found = checkpointed(word_evidence(evidence(documents.select("doc_id", "text"), table), word_ratios(counts)))
+    binned = (found.where(last).join(toxic, "doc_id")
+              .groupBy(F.round("evidence", 3).alias("evidence"), F.round("words", 3).alias("words"), "toxic")
               .agg(F.count("*").alias("n")).toPandas())
-    slope, offset = calibrate(*(binned[k].to_numpy(float) for k in ("value", "toxic", "n")))
-    chance = 1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))
-    return (evidence(documents.select("doc_id", "text"), table)
-            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), chance.alias("score"))
+    *slopes, offset = calibrate(binned[["evidence", "words"]].to_numpy(float),
+                                *(binned[k].to_numpy(float) for k in ("toxic", "n")))
+    chance = 1 / (1 + F.exp(-(F.col("evidence") * slopes[0] + F.col("words") * slopes[1] + offset)))
+    return (found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), chance.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 

@@ -155,6 +155,25 @@ def test_languages_and_toxicity_of_held_out_rows(spark):
     assert len(toxic) == 303 and sum(toxic[k].predicted == int(k % 5 == 0) for k in held) >= 0.9 * len(held)
 
 
+def test_toxic_words_of_any_script_are_told_apart(spark, monkeypatch):
+    # Invented sentences; the insult of each script is invented too.
+    pick = random.Random(3)
+    scripts = [("абвгдежзик", 5, " ", "зверогад"), ("天地人山水火木金土日月年上下左右大小中心", 1, "", "犬蛇")]
+    rows = []
+    for k in range(600):
+        letters, size, gap, insult = scripts[k % 2]
+        text = ["".join(pick.choices(letters, k=size)) for _ in range(40)]
+        rows.append((k, gap.join(text[:20] + [insult] * (k % 3 == 0) + text[20:]), int(k % 3 == 0)))
+    table = spark.createDataFrame(rows + [(k + 600, *row[1:]) for k, row in enumerate(rows[:5])],
+                                  "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r for r in toxicity.score_toxicity(table, table).collect()}
+    held = [k for k in range(600) if scores[k].held_out]
+    assert sum(scores[k].predicted == rows[k][2] for k in held) >= 0.95 * len(held)
+    monkeypatch.setattr(toxicity, "FREQUENT_WORDS", 50)
+    joined = {r.doc_id: r.score for r in toxicity.score_toxicity(table, table).collect()}
+    assert joined == pytest.approx({k: r.score for k, r in scores.items()}, abs=1e-6)
+
+
 def test_copies_do_not_crowd_out_other_texts(spark):
     copied = spark.range(20000).selectExpr("'la la' AS text", "'aa' AS lang")
     others = spark.range(1000).selectExpr("concat('ka ', id) AS text", "'aa' AS lang")
