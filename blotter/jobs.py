@@ -15,11 +15,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import counts, quality, reports
+from blotter.operators import counts, hotspots, quality, reports
 from blotter.operators import daily_stats as stats
-from blotter.plans import entries, export, ingest, normalize
+from blotter.plans import entries, export, ingest, merge_ids, normalize, reconcile, refresh
 from blotter.schema import DEFAULT_CATEGORY, DEFAULT_YEAR
 from blotter.session import run_dir
+from blotter.sources.publish import opened, publish
 from blotter.sources.tables import Tables, table_path
 
 REPORT_DAY = dt.date(2012, 5, 6)
@@ -64,6 +65,15 @@ def jurisdiction_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.jurisdiction_counts(t.crime, t.jurisdiction)
 
 
+def borough_jurisdiction_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return counts.borough_jurisdiction_counts(t.crime, t.jurisdiction)
+
+
+def crime_hotspots(spark: SparkSession, folder: str, side: int = hotspots.SIDE) -> DataFrame:
+    return hotspots.crime_hotspots(Tables(spark, folder).crime, side)
+
+
 def crime_counts_rollup(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return counts.crime_counts_rollup(t.crime, t.crime_description)
@@ -300,6 +310,46 @@ def import_batch_summary(spark: SparkSession, folder: str, year: int = DEFAULT_Y
     return ingest.import_batch_summary(ingest.spread(t.day_documents), t.crime_description, t.jurisdiction, year)
 
 
+# Repairs and nightly import: each publishes a new version of the tables in ``target`` ---------
+
+def reconcile_imports(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Imported crimes whose number differs from what the processed day documents list."""
+    t = Tables(spark, folder)
+    return reconcile.reconcile_imports(t.day_documents, t.read("processed_documents"), t.crime, t.crime_description,
+                                       t.jurisdiction, year)
+
+
+def reimport_days(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, target: str | None = None) -> DataFrame:
+    """Replace each documented day's imported crimes by one clean import; return the repaired crime table.
+
+    With ``target`` the same as ``folder``, its reports read the repaired table from then on.
+    """
+    work = run_dir(spark, "reimport_days")
+    out = target or work
+    t = opened(spark, folder, out)
+    sources = reconcile.checked_sources(t.day_documents, t.read("processed_documents"), f"{work}/checked", year)
+    repaired = reconcile.reimported(t.crime, sources, t.crime_description, t.jurisdiction)
+    return publish(t, out, replaced={"crime": repaired}, outdated=("crime_day_counts",)).crime
+
+
+def merge_duplicate_ids(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Give each label one id in the crime table and both dimensions; return the crime table."""
+    out = target or run_dir(spark, "merge_duplicate_ids")
+    t = opened(spark, folder, out)
+    merged = merge_ids.merged_tables(t.crime, t.crime_description, t.jurisdiction)
+    return publish(t, out, replaced=merged, outdated=("crime_day_counts",)).crime
+
+
+def daily_refresh(spark: SparkSession, folder: str, target: str | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Import the documents and entries that no earlier run has dealt with; return the touched days' counts.
+
+    The first run for ``target`` starts from the tables in ``folder``, later ones from what it left.
+    """
+    work = run_dir(spark, "daily_refresh")
+    out = target or work
+    return refresh.daily_refresh(opened(spark, folder, out), out, f"{work}/staged", year)[1]
+
+
 # Export --------------------------------------------------------------------------
 
 def day_document_rows(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -158,6 +158,21 @@ WHERE c.day IS NOT NULL GROUP BY ALL
 """
 
 
+def borough_jurisdiction_counts(crimes: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+    """``year, borough, jurisdiction_id, name, n``; boroughs as stored, ids sharing a name stay apart."""
+    return (with_jurisdiction(counted(crimes, "borough", "jurisdiction_id"), jurisdictions)
+            .groupBy(F.year("day").alias("year"), "borough", "jurisdiction_id", F.col("jurisdiction").alias("name"))
+            .agg(_total()))
+
+
+BOROUGH_JURISDICTION_COUNTS_SQL = f"""
+WITH {CRIME_DAYS_SQL}
+SELECT CAST(year(c.day) AS INTEGER) AS year, c.borough, c.jurisdiction_id, j.name, count(*) AS n
+FROM crime_days c JOIN jurisdiction j ON c.jurisdiction_id = j.id
+WHERE c.day IS NOT NULL GROUP BY ALL
+"""
+
+
 def crime_counts_rollup(crimes: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Counts by year, month, borough and category with subtotals.
 

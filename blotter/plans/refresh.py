@@ -1,4 +1,4 @@
-"""Nightly refresh: import new documents and entries, append them, rewrite touched days' reports."""
+"""Nightly refresh: import what no earlier run has dealt with, and bring the reports of its days up to date."""
 
 from __future__ import annotations
 
@@ -7,69 +7,83 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import with_day
-from blotter.operators.counts import daily_counts_all_days
-from blotter.operators.dimensions import broadcast_small
+from blotter.operators.counts import counted
+from blotter.operators.dimensions import broadcast_small, with_description
 from blotter.plans.entries import ENTRY_COLUMNS, accepted_crimes, check_entries, entry_results, unique_entries
-from blotter.plans.ingest import check_documents, crime_elements, imported_rows, quarantine_rows, spread
+from blotter.plans.ingest import check_documents, crime_elements, imported_rows, quarantine_rows
 from blotter.schema import DEFAULT_YEAR
-from blotter.sources.tables import append_crimes, read_files, write_load
-
-
-def _moment(value: dt.datetime):
-    """A wall-clock timestamp literal, the same whatever the session's time zone."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
-def daily_refresh(docs: DataFrame, entries: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
-                  crime_path: str, reports_path: str, quarantine_path: str, work_path: str,
-                  since: dt.datetime | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Run the nightly refresh and return the rewritten report rows.
-
-    1. Documents that arrived after ``since`` (all when None) are checked and
-       imported; invalid ones go to ``quarantine_path/documents``.
-    2. Entries keyed after ``since`` are validated; an entry whose id was
-       already seen before ``since`` is a resubmission and is skipped;
-       rejected ones go to ``quarantine_path/entries``.
-    3. The new crime rows are appended to ``crime_path`` in one write.
-    4. The daily counts report (``date, borough, description, n``) is
-       recomputed for the touched days only and written to ``reports_path``
-       partitioned by date; dynamic overwrite replaces only those days.
-
-    New rows are staged once in ``work_path`` (shared storage), so the
-    append, the touched-day list and the quarantine all read the same rows.
-    What a run adds is named after ``since``: started again with the same
-    ``since`` and a new ``work_path``, it replaces the rows of the failed run.
-    Read the crime table and the quarantine with ``read_files``.
+from blotter.sources.publish import publish
+from blotter.sources.tables import Tables, as_stored_crimes
+from blotter.sources.versions import is_stored
+
+# Loads after which their partial counts are added up into one.
+MERGED_LOADS = 30
+
+COUNT_KEYS = ("day", "borough", "crime_description_id")
+
+
+def unlisted(rows: DataFrame, ledger: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not in ``ledger``.
+
+    Only keys are shuffled to find them, since the ledger grows with all
+    history and the rows may hold whole documents; the few new keys then select them.
     """
-    spark = docs.sparkSession
-    load = "refresh-" + (since.strftime("%Y%m%dT%H%M%S.%f") if since else "all")
-    new_docs = docs if since is None else docs.where(F.col("modified_at") > _moment(since))
-    checked_docs = check_documents(spread(new_docs), year)
-    checked_docs.drop("content").write.parquet(f"{work_path}/documents")
-    staged_docs = spark.read.parquet(f"{work_path}/documents")
-    write_load(quarantine_rows(staged_docs), f"{quarantine_path}/documents", load)
-    doc_rows = imported_rows(crime_elements(staged_docs), descriptions, jurisdictions).drop("path")
-
-    if since is None:
-        new_entries = unique_entries(entries)
-    else:
-        seen = entries.where(F.col("entered_at") <= _moment(since)).select("entry_id")
-        new_entries = unique_entries(entries.where(F.col("entered_at") > _moment(since))) \
-            .join(seen, "entry_id", "left_anti")
-    checked_entries = check_entries(new_entries)
-    rejected = checked_entries.where(F.col("reject_reason").isNotNull()).select(*ENTRY_COLUMNS, "reject_reason")
-    write_load(rejected, f"{quarantine_path}/entries", load)
-    entry_rows = accepted_crimes(entry_results(checked_entries))
-
-    new_rows = doc_rows.unionByName(entry_rows)
-    new_rows.write.parquet(f"{work_path}/new_rows")
-    staged_rows = spark.read.parquet(f"{work_path}/new_rows")
-    append_crimes(staged_rows, crime_path, load)
-
-    touched = broadcast_small(staged_rows.select(F.col("date").alias("day")).distinct())
-    crimes = with_day(read_files(spark, crime_path)).join(touched, "day", "left_semi").drop("day")
-    report = daily_counts_all_days(crimes, descriptions)
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(reports_path))
-    return report
+    new = rows.select(key).join(ledger.select(key), key, "left_anti").distinct()
+    return rows.join(broadcast_small(new), key, "left_semi")
+
+
+def day_counts(crimes: DataFrame) -> DataFrame:
+    """``day, borough, crime_description_id, n``: counts that can be added to those of other rows."""
+    return counted(crimes, *COUNT_KEYS[1:]).groupBy(*COUNT_KEYS).agg(F.sum("n").alias("n"))
+
+
+def daily_counts_report(counts: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """``date, borough, description, n`` from the partial counts of any number of loads."""
+    return (with_description(counts, descriptions).groupBy(F.col("day").alias("date"), "borough", "description")
+            .agg(F.sum("n").alias("n")))
+
+
+def daily_refresh(tables: Tables, target: str, work_path: str, year: int = DEFAULT_YEAR,
+                  run_at: dt.datetime | None = None) -> tuple[Tables, DataFrame]:
+    """Import new documents and entries; return the tables after it and the daily counts of the touched days.
+
+    New is what ``processed_documents`` and ``processed_entries`` do not list,
+    whenever it arrived.  The crimes, both lists, the rejected documents and
+    entries and the counts per day are published as one version of ``target``:
+    started again after a failure, or with nothing new, a run adds nothing twice.
+
+    ``crime_day_counts`` holds partial counts of each load, which the report
+    adds up.  It is counted over the whole crime table once, by the first run.
+    """
+    spark = tables.spark
+    now = F.lit((run_at or dt.datetime.now(dt.timezone.utc)).isoformat()).cast("timestamp")
+
+    def staged(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{work_path}/{name}")
+        return spark.read.parquet(f"{work_path}/{name}")
+
+    docs = unlisted(tables.day_documents, tables.read("processed_documents"), "path")
+    docs = staged(check_documents(docs.repartition(spark.sparkContext.defaultParallelism), year).drop("content"), "documents")
+    entries = staged(check_entries(unique_entries(
+        unlisted(tables.crime_entries, tables.read("processed_entries"), "entry_id"))), "entries")
+    imported = imported_rows(crime_elements(docs), tables.crime_description, tables.jurisdiction).drop("path")
+    crimes = staged(as_stored_crimes(imported.unionByName(accepted_crimes(entry_results(entries)))), "crimes")
+
+    counts = day_counts(crimes)
+    replaced, known = {}, tables.paths("crime_day_counts")
+    if not is_stored(spark, known[0]):
+        replaced = {"crime_day_counts": day_counts(tables.crime.unionByName(crimes))}
+    elif len(known) >= MERGED_LOADS:
+        replaced = {"crime_day_counts": tables.read("crime_day_counts").unionByName(counts)
+                    .groupBy(*COUNT_KEYS).agg(F.sum("n").alias("n"))}
+    if not (docs.isEmpty() and entries.isEmpty()):
+        tables = publish(tables, target, replaced=replaced, added={
+            "crime": crimes,
+            "processed_documents": docs.select("path", now.alias("processed_at")),
+            "processed_entries": entries.select("entry_id", now.alias("processed_at")),
+            "invalid_documents": quarantine_rows(docs),
+            "rejected_entries": entries.where("reject_reason IS NOT NULL").select(*ENTRY_COLUMNS, "reject_reason"),
+        } | ({} if replaced else {"crime_day_counts": counts}))
+        counts = tables.read("crime_day_counts")
+    touched = broadcast_small(day_counts(crimes).select("day").distinct())
+    return tables, daily_counts_report(counts.join(touched, "day", "left_semi"), tables.crime_description)

@@ -9,28 +9,28 @@ the Parquet scan.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import day_text
 from blotter.schema import CRIME
-
-TABLE_NAMES = ("crime", "crime_description", "jurisdiction", "day_documents", "crime_entries")
+from blotter.sources.versions import Version, latest_version
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a Parquet table, whether its files lie in ``path`` itself or in a folder per load.
+def read_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """All rows of a Parquet table, whether its files lie in ``paths`` themselves or in a folder per load.
 
     Streams keep each of their loads in a folder of its own, so that a repeated
     load replaces itself.  Partition discovery would then hide the files beside
     those folders.
     """
-    return spark.read.option("recursiveFileLookup", "true").parquet(path)
+    return spark.read.option("recursiveFileLookup", "true").parquet(*paths)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,13 +39,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """Lazy readers for the tables of one folder."""
+    """Lazy readers for the tables of one folder, as its latest version has them."""
 
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def version(self) -> Version:
+        """The latest version when first asked for; later changes are not seen by this object."""
+        return latest_version(self.spark, self.folder)
+
+    def paths(self, name: str) -> list[str]:
+        return self.version.tables.get(name) or [table_path(self.version.base, name)]
+
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return read_files(self.spark, *self.paths(name))
 
     @property
     def crime(self) -> DataFrame:

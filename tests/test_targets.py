@@ -1,14 +1,12 @@
-"""JDBC copy, normalised table and nightly refresh."""
+"""JDBC copy and normalised table."""
 
 import collections
-import datetime as dt
 import uuid
 
-from blotter.plans import normalize, refresh
-from blotter.schema import CRIME, CRIME_ENTRIES, DAY_DOCUMENTS
+from blotter.plans import normalize
+from blotter.schema import CRIME
 from blotter.sources import jdbc
-from blotter.sources.tables import read_files
-from fixtures import crimes, descriptions, jurisdictions
+from fixtures import crimes
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
@@ -34,27 +32,3 @@ def test_typed_table_and_quarantine(spark, scratch):
     typed = spark.read.parquet(f"{scratch}/typed")
     assert typed.count() == 2 and {r.year for r in typed.collect()} == {2012}
     assert [r.date for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["02/30/2012"]
-
-
-def test_refresh_rewrites_only_touched_days(spark, scratch):
-    base = crimes(spark)
-    base.write.parquet(f"{scratch}/crime")
-    at = dt.datetime(2012, 3, 1)
-    body = ("<resultats><date><jour>15</jour><mois>01</mois></date><crime><borough>BRONX</borough>"
-            "<desc_crime>BURGLARY</desc_crime><desc_specificity>RESIDENCE</desc_specificity>"
-            "<jurisdiction>CITY POLICE</jurisdiction></crime></resultats>")
-    docs = spark.createDataFrame([("in/NYP_01_15_2012.xml", body, at)], DAY_DOCUMENTS)
-    # Made-up entries: entry 9 was keyed before the last run and is sent again.
-    ents = spark.createDataFrame([(9, dt.datetime(2012, 1, 1), "02/29/2012", "1", "1", "1"),
-                                  (9, dt.datetime(2012, 3, 1), "02/29/2012", "1", "1", "1"),
-                                  (10, dt.datetime(2012, 3, 1), "11/15/2012", "4", "2", "1")], CRIME_ENTRIES)
-    for attempt in ("first", "again"):  # a repeated refresh adds nothing
-        out = refresh.daily_refresh(docs, ents, descriptions(spark), jurisdictions(spark), f"{scratch}/crime",
-                                    f"{scratch}/reports", f"{scratch}/quarantine", f"{scratch}/{attempt}",
-                                    since=dt.datetime(2012, 2, 1))
-    days = {r.date for r in out.collect()}
-    assert days == {dt.date(2012, 1, 15), dt.date(2012, 11, 15)}
-    assert read_files(spark, f"{scratch}/crime").count() == base.count() + 2
-    report = {(r.date, r.borough, r.description): r.n for r in spark.read.parquet(f"{scratch}/reports").collect()}
-    assert report[(dt.date(2012, 1, 15), "BRONX", "BURGLARY")] == 1
-    assert report[(dt.date(2012, 11, 15), "QUEENS", "GRAND LARCENY")] == 3
