@@ -69,6 +69,18 @@ def on_day(crimes: DataFrame, day: dt.date) -> DataFrame:
     return crimes.where(F.col("date").rlike(pattern))
 
 
+def near_range(crimes: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Crime rows that can fall between ``start`` and ``end`` inclusive, found without parsing every row.
+
+    On a typed table this is the date range; on a stored one, the texts that
+    end in one of its years.
+    """
+    if isinstance(crimes.schema["date"].dataType, T.DateType):
+        return crimes.where(F.col("date").between(F.lit(start), F.lit(end)))
+    years = "|".join(f"{year:04d}" for year in range(start.year, end.year + 1))
+    return crimes.where(F.col("date").rlike(rf"/(?:{years}) *\z"))
+
+
 def day_text(day: Column) -> Column:
     """The stored ``MM/DD/YYYY`` text of a DATE."""
     return F.date_format(day, "MM/dd/yyyy")

@@ -14,12 +14,15 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.functions.dates import file_name_day
 from blotter.operators import counts, hotspots, quality, reports
 from blotter.operators import daily_stats as stats
 from blotter.plans import entries, export, ingest, merge_ids, normalize, reconcile, refresh
 from blotter.schema import DEFAULT_CATEGORY, DEFAULT_YEAR
 from blotter.session import run_dir
+from blotter.sources.documents import read_day_document_files
 from blotter.sources.publish import opened, publish
 from blotter.sources.tables import Tables, table_path
 
@@ -359,16 +362,23 @@ def day_document_rows(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
 
 def export_days(spark: SparkSession, folder: str, start: dt.date | None = None,
                 end: dt.date | None = None, target: str | None = None) -> DataFrame:
-    """Write a file to ``target`` for every day from ``start`` to ``end`` and return the documents.
+    """Write a file to ``target`` for every day from ``start`` to ``end`` and return the documents in them.
 
-    By default the whole record is exported.
+    By default the whole record is exported.  Crimes with a character that XML
+    cannot hold go to ``unwritable_crimes.parquet`` beside the files instead.
     """
     t = Tables(spark, folder)
-    work = run_dir(spark, "export_days")
-    export.export_days(t.crime, t.crime_description, t.jurisdiction, start, end).write.parquet(f"{work}/documents")
-    exported = spark.read.parquet(f"{work}/documents")
-    export.write_day_files(exported, target or f"{work}/files")
-    return exported
+    out = target or run_dir(spark, "export_days")
+    days = export.recorded_range(t.crime, start, end)
+    if days is None:
+        return export.export_days(t.crime, t.crime_description, t.jurisdiction, start, end)
+    export.write_days(t.crime, t.crime_description, t.jurisdiction, *days, out)
+    rejected = export.exportable(t.crime, t.crime_description, t.jurisdiction, *days).where("NOT writable")
+    (rejected.drop("writable").withColumn("exported_at", F.current_timestamp())
+     .write.mode("append").parquet(table_path(out, "unwritable_crimes")))
+    date = file_name_day(F.col("path"))
+    return (read_day_document_files(spark, out).where(date.between(*map(F.lit, days)))
+            .select(date.alias("date"), F.regexp_extract("path", "[^/]+$", 0).alias("file_name"), F.col("content").alias("xml")))
 
 
 def export_import_roundtrip(spark: SparkSession, folder: str, start: dt.date = dt.date(DEFAULT_YEAR, 1, 1),

@@ -1,27 +1,27 @@
 """Export of daily reports as XML day documents, and the export/import round trip.
 
-A day document is one row per day: the day's labelled crimes are gathered
-under it in a fixed order and rendered with ``to_xml``.  Days without crimes
-come from a calendar spine and render as header-only documents.  A day's
-document is built in one task, so its size is bounded by one day's crimes
-(the output format asks for one document per day).
+Each distinct crime of a day is rendered once with ``to_xml`` and carries its
+count.  Sorted, these parts make up the day's document, which is streamed into
+a file.  Days without crimes come from a calendar and are header-only documents.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import calendar_days, file_name_of, in_range, in_year
-from blotter.functions.documents import render_document
+from blotter.functions.dates import calendar_days, file_name_of, in_range, in_year, near_range, year_range
+from blotter.functions.documents import DOCUMENT_END, crime_element, document_start, is_writable
 from blotter.operators.counts import counted
 from blotter.operators.dimensions import with_description, with_jurisdiction
 from blotter.plans.ingest import import_days
-from blotter.schema import DEFAULT_YEAR
+from blotter.schema import CRIME_FIELDS, DEFAULT_YEAR, DOCUMENT_CRIME
+from blotter.sources.text_files import write_text_files
+
+# The columns of a labelled crime that fill its four document fields.
+LABELS = ("borough", "description", "desc_specificity", "jurisdiction")
 
 
 def labelled_counts(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame) -> DataFrame:
@@ -52,47 +52,82 @@ def _documents(rows: DataFrame) -> DataFrame:
 def day_document_rows(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
                       year: int = DEFAULT_YEAR) -> DataFrame:
     """``date, jour, mois, crimes``: the structured form of each day document of ``year``."""
-    rows = labelled_counts(crimes, descriptions, jurisdictions).where(in_year(F.col("day"), year))
+    first, after = year_range(year)
+    rows = labelled_counts(near_range(crimes, first, after - dt.timedelta(days=1)), descriptions, jurisdictions)
+    rows = rows.where(in_year(F.col("day"), year))
     return _documents(rows).select("date", F.date_format("date", "dd").alias("jour"),
                                    F.date_format("date", "MM").alias("mois"), "crimes")
 
 
+def recorded_range(crimes: DataFrame, start: dt.date | None, end: dt.date | None) -> tuple[dt.date, dt.date] | None:
+    """``start`` and ``end``; a missing one is the first or last day on record.  None without any day."""
+    if start is None or end is None:
+        first, last = counted(crimes).agg(F.min("day"), F.max("day")).first()
+        start, end = start or first, end or last
+    return (start, end) if start and end and start <= end else None
+
+
+def exportable(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
+               start: dt.date, end: dt.date) -> DataFrame:
+    """Labelled crimes from ``start`` to ``end`` inclusive, with ``writable``: whether XML can hold their texts."""
+    rows = labelled_counts(near_range(crimes, start, end), descriptions, jurisdictions)
+    return rows.where(in_range(F.col("day"), start, end + dt.timedelta(days=1))).withColumn(
+        "writable", is_writable(*(F.col(name) for name in LABELS)))
+
+
+def document_parts(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
+                   start: dt.date, end: dt.date) -> DataFrame:
+    """``date, place, text, n``: the texts that, each ``n`` times and in order of ``place``, make up each day's document.
+
+    Equal crimes are one part, so the parts of a day are few however many
+    crimes it has.  Crimes that XML cannot hold are left out.
+    """
+    day = F.col("date")
+    crime = F.struct(*(F.col(label).alias(name) for label, name in zip(LABELS, CRIME_FIELDS)))
+    nothing = F.lit(None).cast(DOCUMENT_CRIME)
+
+    def place(section: int, item: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), item.alias("crime"))
+
+    frame = F.array(*(F.struct(place(section, nothing).alias("place"), text.alias("text"), F.lit(1).cast("long").alias("n"))
+                      for section, text in ((0, document_start(day)), (2, F.lit(DOCUMENT_END)))))
+    items = exportable(crimes, descriptions, jurisdictions, start, end).where("writable").select(
+        F.col("day").alias("date"), place(1, crime).alias("place"), crime_element(crime).alias("text"), "n")
+    return calendar_days(crimes.sparkSession, start, end).select("date", F.inline(frame)).unionByName(items)
+
+
 def export_days(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
                 start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """``date, file_name, xml`` for every day from ``start`` to ``end`` inclusive.
 
-    A missing bound is the first or last day on record, computed inside the
-    same plan.
+    A missing bound is the first or last day on record.  Each document is one
+    value; :func:`write_days` writes documents of any size.
+    """
+    days = recorded_range(crimes, start, end)
+    parts = document_parts(crimes, descriptions, jurisdictions, *(days or (dt.date.min, dt.date.min)))
+    texts = F.transform(F.sort_array(F.collect_list(F.struct("place", "text", F.col("n").cast("int").alias("n")))),
+                        lambda part: F.repeat(part["text"], part["n"]))
+    return parts.where(F.lit(days is not None)).groupBy("date").agg(F.array_join(texts, "").alias("xml")).select(
+        "date", file_name_of(F.col("date")).alias("file_name"), "xml")
+
+
+def write_days(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
+               start: dt.date, end: dt.date, folder: str) -> None:
+    """Write the document of each day from ``start`` to ``end`` to ``folder``, replacing an earlier export of that day.
+
+    A task streams the sorted parts of a day into its file.
     """
-    rows = labelled_counts(crimes, descriptions, jurisdictions)
-    if start is not None and end is not None:
-        rows = rows.where(in_range(F.col("day"), start, end + dt.timedelta(days=1)))
-        spine = calendar_days(crimes.sparkSession, start, end)
-    else:
-        lo, hi = F.min("day"), F.max("day")
-        bounds = counted(crimes).agg((F.lit(start) if start else lo).alias("lo"), (F.lit(end) if end else hi).alias("hi"))
-        spine = bounds.where("lo <= hi").select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
-    joined = spine.join(_documents(rows), "date", "left")
-    return joined.select(
-        "date", file_name_of(F.col("date")).alias("file_name"),
-        render_document(F.date_format("date", "dd"), F.date_format("date", "MM"), F.col("crimes")).alias("xml"))
+    parts = document_parts(crimes, descriptions, jurisdictions, start, end)
+    ordered = parts.repartition("date").sortWithinPartitions("date", "place")
+    write_text_files(ordered.withColumn("file_name", file_name_of(F.col("date"))), folder)
 
 
 def write_day_files(exported: DataFrame, folder: str) -> None:
-    """Write each day's document to ``folder`` under its file name, replacing an earlier export of that day.
+    """Write rendered documents (``file_name, xml``) to ``folder``, replacing earlier files of those names.
 
-    The tasks write the files themselves, so ``folder`` must be a path or URI
-    that every executor reaches; a repeated task writes the same files again.
     Read them back with ``read_day_document_files``.
     """
-    def write(rows: Iterator[Row]) -> None:
-        files, root = FileSystem.from_uri(folder)
-        files.create_dir(root, recursive=True)
-        for row in rows:
-            with files.open_output_stream(f"{root}/{row.file_name}") as out:
-                out.write(row.xml.encode("utf-8"))
-
-    exported.select("file_name", "xml").foreachPartition(write)
+    write_text_files(exported.select("file_name", F.col("xml").alias("text"), F.lit(1).alias("n")), folder)
 
 
 def export_import_roundtrip(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
@@ -107,8 +142,7 @@ def export_import_roundtrip(crimes: DataFrame, descriptions: DataFrame, jurisdic
     if start.year != end.year:
         raise ValueError("the round trip covers dates within one year")
     keys = ["date", "borough", "crime_description_id", "jurisdiction_id"]
-    exported = (labelled_counts(crimes, descriptions, jurisdictions)
-                .where(in_range(F.col("day"), start, end + dt.timedelta(days=1)))
+    exported = (exportable(crimes, descriptions, jurisdictions, start, end)
                 .select(F.col("day").alias("date"), "borough", "crime_description_id", "jurisdiction_id",
                         F.col("n").alias("e"), F.lit(0).cast("long").alias("i")))
     documents = export_days(crimes, descriptions, jurisdictions, start, end).select(

@@ -161,6 +161,43 @@ def test_day_files_replace_earlier_file(spark, scratch):
     assert "<crime>" not in back["NYP_01_15_2012.xml"]
 
 
+def test_text_that_xml_cannot_hold_is_left_out(spark):
+    # Made-up boroughs: control characters and a non-character, beside text that only needs escaping.
+    good = ["<&>\r\n\t", " \x85]]>", None]
+    rows = [(2, "01/15/2012", text, 1, 1) for text in ["a\x00", "\x0b", "\uffff", *good]]
+    c, d, j = crimes(spark, rows), descriptions(spark), jurisdictions(spark)
+    out = export.export_days(c, d, j, D(2012, 1, 15), D(2012, 1, 15)).first()
+    assert [row[2] for row in brute.elements(out.xml)] == ["", "", " \x85]]>", " \x85]]>", "<&>\r\n\t", "<&>\r\n\t"]
+    lost = {r.borough: (r.n_exported, r.n_imported)
+            for r in export.export_import_roundtrip(c, d, j, D(2012, 1, 1), D(2012, 12, 31)).collect()}
+    assert lost == {"a\x00": (2, 0), "\x0b": (2, 0), "\uffff": (2, 0), None: (2, 0), "": (0, 2)}
+
+
+def test_streamed_days_equal_rendered_ones(spark, scratch):
+    c, d, j = crimes(spark, [(2500, "01/15/2012", "BRONX", 1, 1), (1, "1/15/2012", "BRONX", 1, 1),
+                             (3, "01/17/2012", None, 3, 2)]), descriptions(spark), jurisdictions(spark)
+    days = D(2012, 1, 15), D(2012, 1, 17)
+    export.write_days(c, d, j, *days, f"{scratch}/days")
+    back = {r.path.split("/")[-1]: r.content for r in read_day_document_files(spark, f"{scratch}/days").collect()}
+    assert back == {r.file_name: r.xml for r in export.export_days(c, d, j, *days).collect()}
+    assert len(brute.elements(back["NYP_01_15_2012.xml"])) == 2501
+
+
+def test_failed_export_leaves_earlier_files(spark, scratch):
+    import os
+
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    rows = spark.createDataFrame([("a.xml", "old"), ("b.xml", "old")], "file_name string, xml string")
+    export.write_day_files(rows, f"{scratch}/days")
+    stop = F.when(F.col("file_name") == "b.xml", F.raise_error(F.lit("stopped"))).otherwise("new")
+    with pytest.raises(PySparkException):
+        export.write_day_files(rows.withColumn("xml", stop), f"{scratch}/days")
+    assert sorted(os.listdir(f"{scratch}/days")) == ["a.xml", "b.xml"]
+    assert {r.content for r in read_day_document_files(spark, f"{scratch}/days").collect()} == {"old"}
+
+
 def test_import_into_tables_quarantines_invalid_files(spark, scratch):
     docs = frame(spark, [("a/NYP_03_07_2012.xml", doc(crime_xml())), ("b/NYP_03_07_2012.xml", doc(crime_xml())[:-5])])
     rows = ingest.import_into_tables(docs, descriptions(spark), jurisdictions(spark), f"{scratch}/crime",
