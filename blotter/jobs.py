@@ -322,6 +322,12 @@ def reconcile_imports(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
                                        t.jurisdiction, year)
 
 
+def double_reported_crimes(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Crimes that a day document lists and a manual entry may have reported again."""
+    t = Tables(spark, folder)
+    return reconcile.double_reported_crimes(t.day_documents, t.crime_entries, t.crime_description, t.jurisdiction, year)
+
+
 def reimport_days(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, target: str | None = None) -> DataFrame:
     """Replace each documented day's imported crimes by one clean import; return the repaired crime table.
 
@@ -343,6 +349,20 @@ def merge_duplicate_ids(spark: SparkSession, folder: str, target: str | None = N
     return publish(t, out, replaced=merged, outdated=("crime_day_counts",)).crime
 
 
+def publish_crimes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish the record as one clean, labelled table, ``labelled_crime``, and return it.
+
+    It has a folder for each day, so a report on one day does not read the
+    others.  Rows without a day go to ``undated_crime`` in the same version.
+    """
+    out = target or run_dir(spark, "publish_crimes")
+    t = opened(spark, folder, out)
+    labelled = normalize.labelled_crimes(t.crime, t.crime_description, t.jurisdiction)
+    stored = publish(t, out, by={"labelled_crime": "date"}, replaced={
+        "labelled_crime": normalize.clustered_by_date(labelled), "undated_crime": normalize.unreadable_crime_rows(t.crime)})
+    return stored.read_stored_by("labelled_crime").select(*labelled.columns)
+
+
 def daily_refresh(spark: SparkSession, folder: str, target: str | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
     """Import the documents and entries that no earlier run has dealt with; return the touched days' counts.
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import with_day
+from blotter.operators.counts import CRIME_DAYS_SQL, crime_source, dated, standard_borough
+from blotter.operators.dimensions import descriptions_by_id, jurisdictions_by_id
 from blotter.schema import CRIME, TYPED_CRIME
 
 
@@ -50,6 +52,45 @@ def write_typed_crimes(crimes: DataFrame, path: str, quarantine_path: str,
     unreadable_crime_rows(crimes).write.mode("append").parquet(quarantine_path)
 
 
+def labelled_crimes(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+    """``date, borough, description, desc_specificity, jurisdiction, coord_x, coord_y, source`` for analysts.
+
+    One row per crime row with a day.  ``borough`` is a standard name or NULL,
+    labels are NULL where an id has no dimension row, ``source`` tells where the
+    row came from, and only surveyed rows keep their coordinates.
+    """
+    source = crime_source(F.col("coord_x"), F.col("coord_y"))
+    rows = (dated(crimes).withColumn("source", source)
+            .join(descriptions_by_id(descriptions), "crime_description_id", "left")
+            .join(jurisdictions_by_id(jurisdictions), "jurisdiction_id", "left"))
+    return rows.select(F.col("day").alias("date"), standard_borough(F.col("borough")).alias("borough"),
+                       "description", "desc_specificity", "jurisdiction",
+                       *(F.when(F.col("source") == "surveyed", F.col(axis)).alias(axis) for axis in ("coord_x", "coord_y")),
+                       "source")
+
+
+def clustered_by_date(rows: DataFrame) -> DataFrame:
+    """Rows dealt out so that each day lies in few files; a very busy day still spreads over several tasks."""
+    return rows.repartitionByRange(F.col("date"), F.xxhash64(*rows.columns))
+
+
+LABELLED_CRIMES_SQL = f"""
+WITH {CRIME_DAYS_SQL},
+marked AS (
+  SELECT *, CASE WHEN coord_x IS NULL OR coord_y IS NULL THEN 'missing'
+    WHEN coord_x = 980061 AND coord_y = 200006 THEN 'import'
+    WHEN coord_x = 123 AND coord_y = 456 THEN 'entry' ELSE 'surveyed' END AS source
+  FROM crime_days WHERE day IS NOT NULL)
+SELECT c.day AS date,
+  CASE WHEN upper(trim(borough)) IN ('BROOKLYN', 'MANHATTAN', 'BRONX', 'QUEENS', 'STATEN ISLAND')
+       THEN upper(trim(borough)) END AS borough,
+  d.description, d.desc_specificity, j.name AS jurisdiction,
+  CASE WHEN source = 'surveyed' THEN coord_x END AS coord_x, CASE WHEN source = 'surveyed' THEN coord_y END AS coord_y,
+  source
+FROM marked c LEFT JOIN crime_description d ON c.crime_description_id = d.id
+  LEFT JOIN jurisdiction j ON c.jurisdiction_id = j.id
+"""
+
 NORMALIZE_CRIME_TABLE_SQL = """
 SELECT CASE WHEN regexp_full_match(trim(date), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
        THEN try_cast(concat(split_part(trim(date), '/', 3), '-', lpad(split_part(trim(date), '/', 1), 2, '0'), '-',

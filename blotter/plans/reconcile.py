@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import in_year, with_day
 from blotter.operators.counts import counted
-from blotter.operators.dimensions import broadcast_small
+from blotter.operators.dimensions import broadcast_small, with_description, with_jurisdiction
+from blotter.plans.entries import accepted_crimes, insert_crimes
 from blotter.plans.ingest import check_documents, crime_elements, imported_rows, spread
 from blotter.schema import CRIME, DEFAULT_YEAR, IMPORT_COORDS
 from blotter.sources.tables import as_stored_crimes
@@ -25,11 +26,15 @@ def from_import() -> Column:
     return ((F.col("coord_x") == IMPORT_COORDS[0]) & (F.col("coord_y") == IMPORT_COORDS[1])).eqNullSafe(True)
 
 
+def different_documents(docs: DataFrame) -> DataFrame:
+    """One document for each different content."""
+    return (docs.withColumns({"digest": F.sha2("content", 256), "size": F.length("content")})
+            .dropDuplicates(["digest", "size"]).drop("digest", "size"))
+
+
 def processed_sources(docs: DataFrame, processed: DataFrame) -> DataFrame:
     """The documents whose path is listed in ``processed``, one for each different content."""
-    known = docs.join(broadcast_small(processed.select("path").distinct()), "path", "left_semi")
-    return (known.withColumns({"digest": F.sha2("content", 256), "size": F.length("content")})
-            .dropDuplicates(["digest", "size"]).drop("digest", "size"))
+    return different_documents(docs.join(broadcast_small(processed.select("path").distinct()), "path", "left_semi"))
 
 
 def reconcile_imports(docs: DataFrame, processed: DataFrame, crimes: DataFrame, descriptions: DataFrame,
@@ -49,6 +54,24 @@ def reconcile_imports(docs: DataFrame, processed: DataFrame, crimes: DataFrame,
     return both.where("n_listed != n_stored")
 
 
+def double_reported_crimes(docs: DataFrame, entries: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
+                           year: int = DEFAULT_YEAR) -> DataFrame:
+    """``date, borough, description, desc_specificity, jurisdiction, n_listed, n_entered`` for likely double reports.
+
+    These are crimes of one day, borough and labels of which a day document
+    lists some and accepted entries keyed in others.  Each is counted by its
+    labels first, so a frequent crime costs the join no more than a rare one.
+    """
+    labels = ["date", "borough", "description", "desc_specificity", "jurisdiction"]
+    listed = (crime_elements(check_documents(different_documents(spread(docs)), year))
+              .withColumnRenamed("desc_crime", "description").groupBy(*labels).agg(F.count("*").alias("n_listed")))
+    keyed = accepted_crimes(insert_crimes(entries)).groupBy("date", "borough", *KEYS[2:]).agg(F.count("*").alias("n"))
+    entered = (with_jurisdiction(with_description(keyed, descriptions), jurisdictions)
+               .groupBy(*labels).agg(F.sum("n").alias("n_entered")))
+    both = listed.join(entered, [listed[name].eqNullSafe(entered[name]) for name in labels])
+    return both.select(*(listed[name] for name in labels), "n_listed", "n_entered")
+
+
 def checked_sources(docs: DataFrame, processed: DataFrame, work_path: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The processed documents after their check, written to ``work_path`` so that each is parsed once."""
     check_documents(processed_sources(spread(docs), processed), year).drop("content").write.parquet(work_path)

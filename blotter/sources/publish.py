@@ -22,12 +22,15 @@ def opened(spark: SparkSession, folder: str, target: str) -> Tables:
 
 
 def publish(tables: Tables, target: str, replaced: dict[str, DataFrame] | None = None,
-            added: dict[str, DataFrame] | None = None, outdated: tuple[str, ...] = ()) -> Tables:
+            added: dict[str, DataFrame] | None = None, outdated: tuple[str, ...] = (),
+            by: dict[str, str] | None = None) -> Tables:
     """Replace some of ``tables`` and add rows to others, all in one step, as the next version of ``target``.
 
     ``target`` may be the folder of ``tables`` or another one, which then
     refers to the data it has not changed: nothing is copied.  Tables that are
-    ``outdated`` by the change are no longer part of it.  ``tables`` must still
+    ``outdated`` by the change are no longer part of it.  ``by`` names the
+    column that a table is stored by, with a folder for each value; read
+    such a table with ``Tables.read_stored_by``.  ``tables`` must still
     be the newest version of ``target``, or the change is refused.  Let one job
     at a time publish to a folder.  Data of earlier versions stays.
     """
@@ -35,7 +38,7 @@ def publish(tables: Tables, target: str, replaced: dict[str, DataFrame] | None =
     paths = {name: data for name, data in tables.version.tables.items() if name not in outdated}
     for name, rows in {**(replaced or {}), **(added or {})}.items():
         path = f"{target}/data/{name}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
+        rows.write.partitionBy(*[column for table, column in (by or {}).items() if table == name]).parquet(path)
         earlier = [] if name in (replaced or {}) else [p for p in tables.paths(name) if is_stored(spark, p)]
         paths[name] = [*earlier, path]
     newest = latest_version(spark, target).number

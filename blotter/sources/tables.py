@@ -55,6 +55,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_files(self.spark, *self.paths(name))
 
+    def read_stored_by(self, name: str) -> DataFrame:
+        """A table stored with a folder for each value of a column; a filter on that column skips the other folders."""
+        return self.spark.read.parquet(self.paths(name)[-1])
+
     @property
     def crime(self) -> DataFrame:
         return self.read("crime")

@@ -2,18 +2,23 @@
 
 import collections
 import datetime as dt
+import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import brute
 from blotter import jobs
+from blotter.plans.database import import_to_database
 from blotter.plans.refresh import daily_counts_report
 from blotter.schema import CRIME, CRIME_ENTRIES, DAY_DOCUMENTS, IMPORT_COORDS
+from blotter.sources.jdbc import read_crimes_jdbc
 from blotter.sources.publish import publish
 from blotter.sources.tables import Tables
 from fixtures import descriptions, jurisdictions
+from test_plans import plan_of
 
 NIGHT = dt.datetime(2012, 3, 2, 2)
 
@@ -133,6 +138,46 @@ def test_refresh_imports_what_is_not_listed(spark, folder, scratch):
     assert bag(Tables(spark, folder).crime) == before
 
 
+def test_published_day_is_read_alone(spark, data_dir, scratch):
+    out = jobs.publish_crimes(spark, f"{data_dir}/odd", target=scratch)
+    per_day = out.groupBy("date").agg(F.count("*").alias("n"))
+    assert bag(per_day) == bag(jobs.crimes_per_day(spark, f"{data_dir}/odd"))
+    undated = Tables(spark, scratch).read("undated_crime").count()
+    assert out.count() + undated == Tables(spark, f"{data_dir}/odd").crime.count()
+    one = out.where(F.col("date") == dt.date(2012, 5, 6))
+    assert "PartitionFilters: [isnotnull(date" in plan_of(one)
+    assert {r.file.split("/")[-2] for r in one.select(F.input_file_name().alias("file")).collect()} == {"date=2012-05-06"}
+
+
+def test_double_reports(spark, folder):
+    # The new document lists an arson, which no entry does; add the robbery that entry 2 reports.
+    twice = [("d.xml", document(13, crime_xml("QUEENS", "ROBBERY"), crime_xml("QUEENS", "ROBBERY")), NIGHT)]
+    spark.createDataFrame(twice, DAY_DOCUMENTS).write.mode("append").parquet(f"{folder}/day_documents.parquet")
+    assert bag(jobs.double_reported_crimes(spark, folder)) == {
+        (dt.date(2012, 1, 13), "QUEENS", "ROBBERY", "FROM PERSON", "CITY POLICE", 2, 1): 1}
+
+
+def test_database_import_stores_nothing_twice(spark, folder):
+    t = Tables(spark, folder)
+    url, driver = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true", "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+    def load(docs):
+        return bag(import_to_database(docs, t.crime_entries, t.crime_description, t.jurisdiction, url, "CRIME",
+                                      {"driver": driver}))
+    # A text longer than the database takes stops the load before anything is stored.
+    long = spark.createDataFrame([("long.xml", document(9, crime_xml("B" * 2000, "ROBBERY")), NIGHT)], DAY_DOCUMENTS)
+    with pytest.raises(Py4JJavaError):
+        load(t.day_documents.unionByName(long))
+    assert read_crimes_jdbc(spark, url, "CRIME", {"driver": driver}).count() == 0
+    first = load(t.day_documents.where("path = 'a.xml'"))
+    assert first == {("01/10/2012", "BRONX", *IMPORT_COORDS, 3, 1): 2, ("01/10/2012", "BROOKLYN", 123, 456, 1, 1): 1,
+                     ("01/13/2012", "QUEENS", 123, 456, 3, 1): 1}
+    second = load(t.day_documents)
+    assert second - first == {("01/10/2012", "BRONX", *IMPORT_COORDS, 3, 1): 2, ("01/12/2012", "QUEENS", *IMPORT_COORDS, 1, 1): 1,
+                              ("01/13/2012", "QUEENS", *IMPORT_COORDS, -1, 1): 1}
+    assert load(t.day_documents) == second
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_reimport_of_given_tables(spark, data_dir, name):
     """Against a plain-Python reading of the processed documents."""
