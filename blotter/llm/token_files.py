@@ -53,7 +53,9 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        # Words seen lately, and those before them.
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     @classmethod
     def of_worker(cls, path: str) -> WordEncoder:
@@ -69,8 +71,9 @@ class WordEncoder:
         # (U+0300 to U+036F): the tokenizer composes them first, and some pairs compose only in small letters.
         kept = b"<|" in raw or b"\xcc" in raw or b"\xcd" in raw
         words = raw.split() if kept else raw.lower().split()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        if len(self.known) > CACHED_WORDS // 2:
+            # Words that are not used again until the next time are forgotten then.
+            self.known, self.earlier = {}, self.known
         ids = list(map(self.known.get, words))
         at = 0
         for _ in range(ids.count(None)):
@@ -80,7 +83,7 @@ class WordEncoder:
 
     def _learn(self, word: bytes) -> bytes:
         if word not in self.known:
-            self.known[word] = self._ids(word)
+            self.known[word] = self.earlier.get(word) or self._ids(word)
         return self.known[word]
 
     def _ids(self, word: bytes) -> bytes:
