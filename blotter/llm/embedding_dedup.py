@@ -46,9 +46,11 @@ def spherical_k_means(vectors: np.ndarray, cells: int, rounds: int = 10) -> np.n
     return centres
 
 
-def unit_rows(lists: pa.Array) -> np.ndarray:
-    """Vectors of equal length as rows of length one, in double precision."""
-    values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
+def unit_rows(lists: pa.Array, width: int) -> np.ndarray:
+    """Vectors as rows of length one, in double precision, filled up with zeros to ``width`` components."""
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+    values = np.zeros((len(lists), width))
+    values[np.arange(width) < sizes[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
     values = values / np.abs(values).max(1, keepdims=True)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
@@ -68,14 +70,12 @@ def linked_groups(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tupl
 def distinct_vectors(vectors: DataFrame) -> DataFrame:
     """The different usable embeddings with the smallest ``vec_id`` and the number of rows that have each.
 
-    Usable are vectors of finite numbers, not all zero, of the most frequent length.
+    Usable are vectors of finite numbers, not all zero.
     """
     usable = vectors.select("vec_id", "embedding").where(
         "vec_id IS NOT NULL AND size(embedding) > 0 AND exists(embedding, x -> x <> 0) "
         "AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))")
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return (usable.where(F.size("embedding") == (lengths.length if lengths else 0))
-            .groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    return usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
 
 
 def fitting_sample(distinct: DataFrame, n: int, size: int) -> DataFrame:
@@ -95,10 +95,10 @@ def in_cells(distinct: DataFrame, cell_vectors: int, min_cosine: float) -> DataF
     meets v if it visits each cell within that bound.  One of the two has to
     travel: vectors visit only cells of a lower number than their own.
     """
-    n = distinct.count()
+    n, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     cells = min(MAX_CELLS, max(1, math.ceil(n / cell_vectors)))
     sample = fitting_sample(distinct, n, cells * FIT_VECTORS).toArrow()["embedding"].combine_chunks()
-    centres = spherical_k_means(unit_rows(sample), min(cells, len(sample))) if len(sample) else np.zeros((0, 1))
+    centres = spherical_k_means(unit_rows(sample, width), min(cells, len(sample))) if len(sample) else np.zeros((0, 1))
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
 
     reach = math.sqrt(1 - min_cosine ** 2)
@@ -108,7 +108,7 @@ def in_cells(distinct: DataFrame, cell_vectors: int, min_cosine: float) -> DataF
         for batch in batches:
             for first in range(0, batch.num_rows, PRODUCT):
                 part = batch.slice(first, PRODUCT)
-                units = unit_rows(part.column("embedding"))
+                units = unit_rows(part.column("embedding"), width)
                 closeness = units @ centres.T
                 home = closeness.argmax(1)
                 apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
@@ -117,10 +117,11 @@ def in_cells(distinct: DataFrame, cell_vectors: int, min_cosine: float) -> DataF
                 cuts = pa.array(np.searchsorted(rows, np.arange(len(units) + 1)), pa.int32())
                 yield pa.record_batch(
                     [pa.array(home, pa.int32()), pa.ListArray.from_arrays(cuts, pa.array(cells, pa.int32())),
-                     part.column("id"), part.column("copies"), pa.array([row.tobytes() for row in units], pa.binary())],
-                    ["home", "cells", "id", "copies", "unit"])
+                     part.column("id"), part.column("copies"), part.column("embedding").value_lengths(),
+                     pa.array([row.tobytes() for row in units], pa.binary())],
+                    ["home", "cells", "id", "copies", "length", "unit"])
 
-    return distinct.mapInArrow(of_batches, "home int, cells array<int>, id long, copies long, unit binary")
+    return distinct.mapInArrow(of_batches, "home int, cells array<int>, id long, copies long, length int, unit binary")
 
 
 def compared(placed: DataFrame, min_cosine: float) -> DataFrame:
@@ -141,20 +142,20 @@ def compared(placed: DataFrame, min_cosine: float) -> DataFrame:
            .withColumn("all", F.explode(F.sequence(F.lit(0), F.col("all_blocks") - 1))).withColumn("left", F.lit(True)))
     others = (sided.withColumn("all", F.pmod(block, F.col("all_blocks")))
               .withColumn("own", F.explode(F.sequence(F.lit(0), F.col("own_blocks") - 1))).withColumn("left", F.lit(False)))
-    columns = ["cell", F.col("own").cast("int"), F.col("all").cast("int"), "left", "home", "id", "copies", "unit"]
+    columns = ["cell", F.col("own").cast("int"), F.col("all").cast("int"), "left", "home", "id", "copies", "length", "unit"]
 
     def of_block(rows: pd.DataFrame) -> pd.DataFrame:
         sides = []
         for side in (rows[rows["left"]], rows[~rows["left"]]):
             parts = (side.iloc[k:k + PRODUCT] for k in range(0, len(side), PRODUCT))
             sides.append([(np.frombuffer(b"".join(part["unit"]), np.float64).reshape(len(part), -1),
-                           *(part[name].to_numpy() for name in ("id", "copies", "home"))) for part in parts])
+                           *(part[name].to_numpy() for name in ("id", "copies", "home", "length"))) for part in parts])
         found = [np.zeros((3, 0), np.int64)]
-        for (a, left, own_copies, _), (b, right, copies, at_home) in itertools.product(*sides):
+        for (a, left, own_copies, _, size), (b, right, copies, at_home, other_size) in itertools.product(*sides):
             near = a @ b.T >= min_cosine
             if not near.any():
                 continue
-            near &= left[:, None] != right
+            near &= (left[:, None] != right) & (size[:, None] == other_size)
             low, high = linked_groups(near, left, right)
             linked, met = near.any(1), near.any(0)
             found.append(np.stack([np.concatenate([left[linked], right[met]]),
@@ -172,8 +173,8 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_vec
     Returns a row per row of ``vectors``: ``vec_id``, ``n_links`` (other rows
     linked directly), ``component_id`` (smallest ``vec_id`` reachable over
     links) and ``kept``, true for the row that stands for its group.  Rows
-    whose vector is null, zero, of an unusual length or has null or non-finite
-    components, and rows without a ``vec_id``, link with nothing.
+    whose vector is null, zero or has null or non-finite components, and rows
+    without a ``vec_id``, link with nothing.  Only vectors of the same length link.
 
     Vectors are compared within cells around centres fitted on a sample; all
     are placed.  No link is lost between cells, because a vector visits each

@@ -32,12 +32,15 @@ def test_embedding_groups_equal_all_pairs(spark):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     near = units @ units.T >= 0.9
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
-    odd = [(1000, None), (1001, [0.0] * 32), (1002, [None] * 32), (1003, [float("nan")] * 32), (1004, [1.0])]
-    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    odd = [(1000, None), (1001, [0.0] * 32), (1002, [None] * 32), (1003, [float("nan")] * 32), (1004, [1.0]),
+           (1005, rows[0][1] + [0.0])]
+    short = [(1010, [1.0, 2.0]), (1011, [1.0, 2.1]), (1012, [1.0, 2.0]), (1013, [-1.0, 2.0])]
+    table = spark.createDataFrame(rows + odd + short, "vec_id long, embedding array<double>")
     found = {r.vec_id: r for r in embedding_dedup.near_duplicates(table, cell_vectors=60).collect()}
     links = np.array([found[k].n_links for k in range(320)])
     assert (links == near.sum(1) - 1).all()
     assert all(found[k].n_links == 0 and found[k].component_id == k and found[k].kept for k, _ in odd)
+    assert [(found[k].n_links, found[k].component_id) for k, _ in short] == [(2, 1010)] * 3 + [(0, 1013)]
 
 
 def test_no_link_between_cells_is_lost(spark):
