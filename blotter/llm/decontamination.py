@@ -59,9 +59,12 @@ class PassageIndex:
         self.bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
         self.item = np.repeat(np.arange(len(lengths)), lengths)
         self.seeds = []
-        for seed in SEEDS:
+        # Items too short for the seeds are compared in all their words.
+        short = [n for n in np.unique(lengths).tolist() if 0 < n <= SEEDS[0][-1]]
+        for seed in [*SEEDS, *(tuple(range(n)) for n in short)]:
             hashes = _seed_hashes(self.words, seed)
-            at = np.flatnonzero(self.item[:len(hashes)] == self.item[seed[-1]:][:len(hashes)])
+            within = self.item[:len(hashes)] == self.item[seed[-1]:][:len(hashes)]
+            at = np.flatnonzero(within & ((lengths[self.item[:len(hashes)]] == len(seed)) | (seed in SEEDS)))
             at = at[np.argsort(hashes[at], kind="stable")]
             maybe = np.zeros(1 << _FILTER_BITS, bool)
             maybe[hashes[at] >> np.uint64(64 - _FILTER_BITS)] = True
@@ -101,9 +104,9 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``doc_id`` apart), ``item_id`` and ``equal_words``, the most words that
     agree within a passage.  Words are runs of letters and digits, compared
     without regard to case.  A passage is 13 words in a row with at most two
-    replaced.  Items of 8 to 12 words must occur whole; shorter ones are common
-    phrases and are not searched for.  Equal item texts count once, under the
-    smallest ``item_id``.  Null and empty texts contain nothing.
+    replaced.  Shorter items must occur whole, however short they are.  Equal
+    item texts count once, under the smallest ``item_id``.  Null and empty texts,
+    and items without words, contain and match nothing.
 
     The benchmark is split into passes of bounded size, each of which is sent
     to all tasks; one pass serves up to 32 MB of benchmark text.
@@ -139,10 +142,9 @@ def _one_pass(documents: DataFrame, items: DataFrame) -> DataFrame:
 
 def decontaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that contain a benchmark passage, columns unchanged."""
-    leaked = checkpointed(leaks(documents, benchmark).select(
-        F.col("doc_id").alias("leaked_id"), F.col("text_hash").alias("leaked_text")).distinct())
-    return documents.join(small_side(leaked), F.col("doc_id").eqNullSafe(F.col("leaked_id"))
-                          & (F.xxhash64("text") == F.col("leaked_text")), "left_anti")
+    leaked = small_side(checkpointed(leaks(documents, benchmark).select("doc_id", "text_hash").distinct()))
+    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"])
+                          & (F.xxhash64(documents["text"]) == leaked["text_hash"]), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
