@@ -49,7 +49,10 @@ def majority_bits(hashes: np.ndarray) -> int:
 
 
 def fingerprints(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the 64-bit ``fingerprint`` (as a signed long) of every row; 0 for a text without words."""
+    """``doc_id``, ``text_hash`` (XXH64) and the 64-bit ``fingerprint`` (as a signed long) of every row.
+
+    The fingerprint of a text without words is 0.
+    """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,10 +60,11 @@ def fingerprints(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             for row, text in enumerate(batch.column("text")):
                 if hashes := shingle_hashes(text.as_py(), words):
                     prints[row] = majority_bits(np.array(hashes, np.uint64))
-            yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(prints.view(np.int64))],
-                                  ["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), batch.column("text_hash"),
+                                   pa.array(prints.view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
-    return documents.select("doc_id", "text").mapInArrow(of_batches, "doc_id long, fingerprint long")
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        of_batches, "doc_id long, text_hash long, fingerprint long")
 
 
 def bit_agreement(prints: DataFrame) -> tuple[int, np.ndarray]:
@@ -200,25 +204,27 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, distance:
 
 
 def _groups(prints: DataFrame, distance: int) -> DataFrame:
-    """``component_id`` of each distinct fingerprint."""
+    """``component`` (its smallest fingerprint) and ``component_id`` of each distinct fingerprint."""
     distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     components = connected_components(links(distinct, distance)).withColumnRenamed("node", "fingerprint")
     labelled = distinct.join(components, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return labelled.join(smallest, "component").select("fingerprint", "component_id")
+    return labelled.join(smallest, "component").select("fingerprint", "component", "component_id")
 
 
 def deduplicated(documents: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """One document of each group of near duplicates, columns unchanged: the one with the smallest ``doc_id``.
 
-    Of rows that repeat this ``doc_id`` one stays.  A row with a null
-    ``doc_id`` stays only if no other is like it.
+    A null ``doc_id`` comes last.  Of different texts that share the smallest
+    ``doc_id`` of a group, and of rows that repeat both, one stays.
     """
     prints = checkpointed(fingerprints(documents, words))
-    kept = (_groups(prints, distance).groupBy("component_id").agg(F.min("fingerprint"))
-            .select(F.col("component_id").alias("doc_id")))
-    return documents.join(kept.where("doc_id IS NOT NULL"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
+    kept = prints.join(_groups(prints, distance), "fingerprint").groupBy("component").agg(first.alias("first")).select("first.*")
+    found = documents.join(kept, documents["doc_id"].eqNullSafe(kept["doc_id"])
+                           & (F.xxhash64(documents["text"]) == kept["text_hash"]), "left_semi")
+    return found.dropDuplicates(["doc_id", "text"])
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,6 +120,43 @@ def test_leaks_survive_replaced_words(spark):
     assert {r.doc_id for r in decontamination.decontaminated(docs, benchmark).collect()} == {2, 3, 4}
 
 
+def test_short_items_must_occur_whole(spark):
+    texts = ["so it is Too, short!", "too long", "short too", "a b c d e f g", "b c d e f g h"]
+    # Extra columns, named like those that the operator makes.
+    docs = spark.createDataFrame([(k, text, 1, 2) for k, text in enumerate(texts)],
+                                 "doc_id long, text string, text_hash int, item_id int")
+    benchmark = spark.createDataFrame([(5, "too short"), (6, "."), (7, "a b c d e f g"), (8, "")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()} == {(0, 5), (3, 7)}
+    assert {r.doc_id for r in decontamination.decontaminated(docs, benchmark).collect()} == {1, 2, 4}
+
+
+def test_one_document_of_each_group_stays(docs, spark):
+    other = [(None, words(60, 50), None, None, None, None), (30, words(61, 50), None, None, None, None)]
+    table = docs.unionByName(spark.createDataFrame(other, DOCS))
+    kept = simhash.deduplicated(table)
+    groups = {row.fingerprint: row.component_id for row in simhash.near_duplicates(table).collect()}
+    # Rows without an id and different texts under one id stay, as nothing is like them.
+    assert sum(row.doc_id is None for row in kept.collect()) == 2
+    assert sum(row.doc_id == 30 for row in kept.collect()) == 2
+    named = {row.doc_id for row in kept.collect()} - {None}
+    assert named == set(groups.values()) - {None} | {30} and kept.columns == docs.columns
+
+
+def test_pipeline_keeps_odd_rows(docs, spark, scratch):
+    import corpus_pipeline
+
+    # Invented languages, as in the test of languages; one document has no id and two share one.
+    rows = [(k, words(k, 40, "ka lo mi ru" if k % 2 else "the sch ung per"), "aa" if k % 2 else "bb", "s", 0, "")
+            for k in range(200)]
+    rows += [(None, words(300, 40, "ka lo mi ru"), None, "s", None, None), (7, words(301, 40, "ka lo mi ru"), "aa", "s", 0, ""),
+             (500, rows[0][1], "bb", "s", 0, ""), (501, rows[9][1] + " " + words(302, 14), "aa", "s", 0, "")]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, words(302, 14))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    found = collections.Counter(row.doc_id for row in corpus_pipeline.run(spark, scratch).collect())
+    assert found[None] and found[7] >= 2 and not found[500] and not found[501]
+    assert set(range(200)) <= set(found)
+
+
 def test_token_counts_equal_best_split(docs):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
     scores = token_counts.ranked_vocabulary(vocabulary)
