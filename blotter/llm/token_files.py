@@ -12,6 +12,7 @@ one byte.  The ranks are stored beside the blocks.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import unicodedata
 import zlib
@@ -23,7 +24,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from blotter.llm.runtime import checkpointed, new_path, small_side
 from blotter.sources.tables import read_table
@@ -37,7 +37,12 @@ BLOCK_IDS = 1 << 20
 # Distinct words whose ids a Python worker remembers.
 CACHED_WORDS = 700_000
 
-_BYTE_LETTERS = ByteLevel(add_prefix_space=False, use_regex=False)
+# Byte-level tokenizers write each byte as one letter: visible Latin-1 characters stand for themselves, the other
+# bytes in turn for the characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(sorted({*range(256)} - _VISIBLE))}
+
+PUNCTUATION = string.punctuation.encode()
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -87,14 +92,15 @@ class WordEncoder:
         return self.known[word]
 
     def _ids(self, word: bytes) -> bytes:
-        core = word.rstrip(b",.")
-        if len(core) < len(word) and core[-1:].islower() and b"<|" not in word:
-            # Commas and stops after a letter are tokens of their own.
-            return self._learn(core) + self._learn(word[len(core):])
         text = word.decode()
+        core = word.rstrip(PUNCTUATION)
+        last = text[:len(text) - len(word) + len(core)][-1:]
+        if len(core) < len(word) and last.lower()[-1:].isalnum() and b"<|" not in word:
+            # Punctuation after a letter or digit is split off; a few capitals end in a mark as small letters.
+            return self._learn(core) + self._learn(word[len(core):])
         if text.isalpha() and text == text.lower() == unicodedata.normalize("NFC", text):
             # Nothing splits or changes a run of small letters, so it can go to the merges at once.
-            letters = text if text.isascii() else _BYTE_LETTERS.pre_tokenize_str(text)[0][0]
+            letters = text if text.isascii() else word.decode("latin-1").translate(_BYTE_LETTERS)
             ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
