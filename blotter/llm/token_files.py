@@ -58,6 +58,8 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        # Two bytes for each id if the vocabulary allows it, else four.
+        self.dtype = "<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
         # Words seen lately, and those before them.
         self.known: dict[bytes, bytes] = {}
         self.earlier: dict[bytes, bytes] = {}
@@ -70,7 +72,7 @@ class WordEncoder:
         return _encoders[path]
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of a text as little-endian 32-bit integers."""
+        """The ids of a text as integers of type ``dtype``."""
         raw = (text or "").encode()
         # Names of special tokens, such as <|endoftext|>, depend on case.  So do letters before a combining mark
         # (U+0300 to U+036F): the tokenizer composes them first, and some pairs compose only in small letters.
@@ -104,7 +106,7 @@ class WordEncoder:
             ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return struct.pack(f"<{len(ids)}{'H' if self.dtype == '<u2' else 'I'}", *ids)
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -130,11 +132,11 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 def encoded(documents: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian 32-bit integers, ``end_id`` last) of every row."""
-    end = np.array([end_id], "<u4").tobytes()
+    """``doc_id`` and ``ids`` (integers of the encoder's ``dtype``, ``end_id`` last) of every row."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.of_worker(tokenizer)
+        end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             ids = [encoder.encode(text.as_py()) + end for text in batch.column("text")]
             yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(ids, pa.binary())],
@@ -143,14 +145,14 @@ def encoded(documents: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataF
     return documents.select("doc_id", "text").mapInArrow(of_batches, "doc_id long, ids binary")
 
 
-def frequency_ranks(ids: DataFrame) -> np.ndarray:
+def frequency_ranks(ids: DataFrame, dtype: str) -> np.ndarray:
     """The distinct ids of all rows, the most frequent first, equal counts by id; as many as the vocabulary has."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
             for row in batch.column("ids"):
-                found = np.bincount(np.frombuffer(row.as_buffer(), "<u4"), minlength=len(counts))
+                found = np.bincount(np.frombuffer(row.as_buffer(), dtype), minlength=len(counts))
                 found[:len(counts)] += counts
                 counts = found
         used = np.flatnonzero(counts)
@@ -170,7 +172,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
     unordered = f"{path}/unordered"
     encoded(documents, tokenizer, end_id).write.option("compression", "zstd").parquet(unordered)
     ids = spark.read.parquet(unordered)
-    by_rank = frequency_ranks(ids)
+    dtype = WordEncoder.of_worker(tokenizer).dtype
+    by_rank = frequency_ranks(ids, dtype)
     spark.createDataFrame(pa.table({"rank": np.arange(len(by_rank)), "id": by_rank.astype(np.int64)})
                           ).coalesce(1).write.parquet(f"{path}/ranks")
     ranks = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
@@ -187,7 +190,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
         for batch in batches:
             for name, row in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
                 names.append(name)
-                rows.append(np.frombuffer(row.as_py(), "<u4"))
+                rows.append(np.frombuffer(row.as_py(), dtype))
                 held += len(rows[-1])
                 if held >= BLOCK_IDS:
                     yield block(number, names, rows)
