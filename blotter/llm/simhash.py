@@ -224,7 +224,9 @@ def deduplicated(documents: DataFrame, words: int = SHINGLE_WORDS, distance: int
     kept = prints.join(_groups(prints, distance), "fingerprint").groupBy("component").agg(first.alias("first")).select("first.*")
     found = documents.join(kept, documents["doc_id"].eqNullSafe(kept["doc_id"])
                            & (F.xxhash64(documents["text"]) == kept["text_hash"]), "left_semi")
-    return found.dropDuplicates(["doc_id", "text"])
+    repeated = prints.groupBy("doc_id", "text_hash").count().where("count > 1")
+    # Whole documents are shuffled for this only if some row is repeated.
+    return found if repeated.isEmpty() else found.dropDuplicates(["doc_id", "text"])
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
