@@ -48,7 +48,7 @@ class TextFilesWriter(DataSourceWriter):
                 if out:
                     out.close()
                 names.append(row.file_name)
-                out = files.open_output_stream(f"{folder}/{row.file_name}")
+                out = files.open_output_stream(f"{folder}/{row.file_name}", buffer_size=1 << 20)
             text, left = row.text.encode("utf-8"), row.n
             while left > 0:
                 out.write(text * min(left, COPIES))
