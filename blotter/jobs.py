@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import file_name_day
-from blotter.operators import counts, hotspots, quality, reports
+from blotter.operators import counts, hotspots, quality, reports, series
 from blotter.operators import daily_stats as stats
 from blotter.plans import entries, export, ingest, merge_ids, normalize, reconcile, refresh
 from blotter.schema import DEFAULT_CATEGORY, DEFAULT_YEAR
@@ -77,6 +77,12 @@ def crime_hotspots(spark: SparkSession, folder: str, side: int = hotspots.SIDE)
     return hotspots.crime_hotspots(Tables(spark, folder).crime, side)
 
 
+def crime_series(spark: SparkSession, folder: str, distance: int = series.DISTANCE, days: int = series.DAYS) -> DataFrame:
+    """Crimes of one kind that follow each other closely in place and time."""
+    t = Tables(spark, folder)
+    return series.crime_series(t.crime, t.crime_description, run_dir(spark, "crime_series"), distance, days)
+
+
 def crime_counts_rollup(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return counts.crime_counts_rollup(t.crime, t.crime_description)
