@@ -1,8 +1,11 @@
-"""Toxicity scores from the words of a text and from two character language models.
-
-The table of words grows with the corpus and covers all scripts.  The
-character models, one of toxic and one of ordinary text, have a fixed size and
-speak for words that were never seen.
+"""Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary text.
+
+Both models are tables of words that grow with the corpus and cover all
+scripts.  A word's chance in a class is its count there, less a discount, plus
+its shared backoff chance times what the discounts of that class set free.  As
+Kneser-Ney counts go, a word counts once for each different text that uses it,
+and the shared backoff counts the texts of both classes.  So rare expressions
+are about as likely in either class, and speak for neither.
 """
 
 from __future__ import annotations
@@ -11,8 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.folds import FOLDS, fold, held_out
@@ -20,22 +22,15 @@ from blotter.llm.runtime import checkpointed, stored
 from blotter.llm.textbytes import blocks, rolling_sums, spaced_lower, string_ranks
 from blotter.sources.tables import read_table
 
-# Text is read as 32 symbols: a gap, a-z, and five for the bytes of other letters.
-SYMBOLS = 32
-ORDER = 5
-DISCOUNT = 0.75
-
-# The most that one run may speak for ordinary text, so that a toxic passage isn't outweighed by what surrounds it.
-FLOOR = -0.5
-
-# Log ratios are kept as whole numbers of this size, in one byte each.
-STEP = 1 / 16
+# Standard errors (square roots) taken off each count, as they may be accidental.
+DISCOUNT = 2
 
-# A word leans on the overall share of toxic text as if it had been seen in so many more texts.
-PRIOR_TEXTS = 4
+# The log ratio from which on a word speaks for toxic text.
+MARGIN = 0.3
 
-# Standard errors of a word's log ratio that may be accidental.
-ERRORS = 2
+# A text's log-likelihoods are divided by its number of words to this power: with 1, a toxic passage would be
+# outweighed by a long text around it; with 0, long texts would gather evidence by chance.
+LENGTH_POWER = 0.5
 
 # The most words that are sent to all tasks; these are the frequent ones, and the others are joined.
 FREQUENT_WORDS = 1 << 17
@@ -43,27 +38,6 @@ FREQUENT_WORDS = 1 << 17
 # Words are dealt to this many slots by hash; one whose slot holds no telling word needs no join.
 SLOTS = 1 << 22
 
-_SYMBOL = np.zeros(256, np.int32)
-_SYMBOL[97:123] = np.arange(1, 27)
-_SYMBOL[128:] = 27 + np.arange(128, 256) % 5
-
-
-def grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First row, row and code of every run of ``ORDER`` symbols, for runs of texts; gaps are one symbol long."""
-    for first, data, bounds in blocks(spaced_lower(texts)):
-        symbols = _SYMBOL[data]
-        rows = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
-        kept = np.ones(len(data), bool)
-        kept[1:] = (symbols[1:] > 0) | (symbols[:-1] > 0) | (rows[1:] != rows[:-1])
-        symbols, rows = symbols[kept], rows[kept]
-        n = max(0, len(symbols) - ORDER + 1)
-        codes = np.zeros(n, np.int32)
-        for k in range(ORDER):
-            codes = codes * SYMBOLS + symbols[k:k + n]
-        inside = rows[:n] == rows[len(rows) - n:]
-        yield first, rows[:n][inside], codes[inside]
-
-
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
@@ -97,61 +71,72 @@ def distinct_words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.n
         yield first, len(bounds) - 1, rows[new], words[new]
 
 
-def count_runs(labelled: DataFrame) -> DataFrame:
-    """``n`` and, of these, ``toxic`` for each ``code``: occurrences of a run of symbols (``gram``), or texts with a word."""
+def different_texts(documents: DataFrame, toxic: DataFrame) -> DataFrame:
+    """``text, toxic`` once for each different labelled text, toxic if one of its copies is.
+
+    The copies are found by hash, so that only the chosen texts are shuffled.
+    """
+    hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    chosen = (hashed.select("doc_id", "text_hash").join(toxic, "doc_id")
+              .groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
+    return hashed.join(chosen.hint("merge"), ["doc_id", "text_hash"]).select("text", "toxic")
+
+
+def count_words(labelled: DataFrame) -> DataFrame:
+    """``word, n, toxic``: texts with each word, and how many of them are toxic."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic, texts = batch.column("toxic").to_numpy(zero_copy_only=False), batch.column("text")
-            words = ((first, rows, codes) for first, _, rows, codes in distinct_words(texts))
-            for gram, runs in ((True, grams(texts)), (False, words)):
-                for first, rows, codes in runs:
-                    found, at = np.unique(codes, return_inverse=True)
-                    yield pa.record_batch(
-                        [pa.array(np.full(len(found), gram)), pa.array(found, pa.int64()),
-                         pa.array(np.bincount(at, minlength=len(found))),
-                         pa.array(np.bincount(at, toxic[first + rows], len(found)).astype(np.int64))],
-                        ["gram", "code", "n", "toxic"])
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
+            for first, _, rows, words in distinct_words(batch.column("text")):
+                found, at = np.unique(words, return_inverse=True)
+                yield pa.record_batch(
+                    [pa.array(found), pa.array(np.bincount(at, minlength=len(found))),
+                     pa.array(np.bincount(at, toxic[first + rows], len(found)).astype(np.int64))], ["word", "n", "toxic"])
 
-    return stored(labelled.select("text", "toxic").mapInArrow(of_batches, "gram boolean, code long, n long, toxic long")
-                  .groupBy("gram", "code").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")), "run-counts")
+    return stored(labelled.select("text", "toxic").mapInArrow(of_batches, "word long, n long, toxic long")
+                  .groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")), "word-counts")
 
 
-def word_ratios(counts: DataFrame) -> DataFrame:
-    """``word``, ``n`` (texts with it) and ``ratio`` for all words of ``count_runs``.
+def discount(count: Column) -> Column:
+    return F.least(count, DISCOUNT * F.sqrt(count))
+
+
+def telling_words(counts: DataFrame) -> DataFrame:
+    """``word, n, ratio`` of the words that speak for toxic text.
 
     The ratio is the log of the word's chance in toxic over that in ordinary
-    text, brought nearer to 0 by what may be accidental, but at least ``FLOOR``.
+    text, compared with the ratio of a word that neither class has seen, less
+    ``MARGIN``.  Words that speak for ordinary text count like unseen ones: however many of them
+    surround a toxic passage, it stays toxic.
     """
-    counts = counts.where("NOT gram").withColumnRenamed("code", "word")
-    total = counts.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).first()
-    share = ((total.toxic or 0) + 1) / ((total.n or 0) + 2)
-    toxic = F.col("toxic") + PRIOR_TEXTS * share
-    ordinary = F.col("n") - F.col("toxic") + PRIOR_TEXTS * (1 - share)
-    ratio = F.log(toxic / share) - F.log(ordinary / (1 - share))
-    sure = F.signum(ratio) * F.greatest(F.abs(ratio) - ERRORS * F.sqrt(1 / toxic + 1 / ordinary), F.lit(0.0))
-    return counts.select("word", "n", F.greatest(sure, F.lit(FLOOR)).alias("ratio"))
+    toxic, ordinary = F.col("toxic"), F.col("n") - F.col("toxic")
+    total = counts.agg(F.sum("n").alias("n"), F.sum(discount(toxic)).alias("toxic"),
+                       F.sum(discount(ordinary)).alias("ordinary")).first()
+
+    def chance(count: Column, freed: float | None) -> Column:
+        """The chance in a class, divided by the share that the class leaves to the backoff."""
+        return (count - discount(count)) / max(freed or 0, 1) + F.col("n") / max(total.n or 0, 1)
+
+    ratio = F.log(chance(toxic, total.toxic)) - F.log(chance(ordinary, total.ordinary))
+    return counts.select("word", "n", (ratio - MARGIN).alias("ratio")).where("ratio > 0")
 
 
-def word_evidence(documents: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Add ``words`` to ``documents``: the mean ratio of the text's different words, 0 for words never seen.
+def with_evidence(documents: DataFrame, telling: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``evidence``: how much likelier its different words are in toxic text, by its length.
 
-    Fewer than ``FREQUENT_WORDS`` words can have more than that part of all
-    counts.  They are looked up in each task; the other words are joined.
+    Texts without words have 0.  Up to ``FREQUENT_WORDS`` words are looked up
+    in each task.  If there are more, the rarer ones are joined.
     """
-    total = ratios.agg(F.sum("n")).first()[0] or 0
-    frequent = F.col("n") > total / FREQUENT_WORDS
-    known = ratios.where(frequent).select("word", "ratio").orderBy("word").toArrow()
+    telling = checkpointed(telling)
+    size, total = telling.agg(F.count("*"), F.sum("n")).first()
+    # Fewer than FREQUENT_WORDS words can have more than that part of all counts.
+    frequent = F.lit(True) if size <= FREQUENT_WORDS else F.col("n") > total / FREQUENT_WORDS
+    known = telling.where(frequent).select("word", "ratio").orderBy("word").toArrow()
     # The last entry is for words that are not in the table.
     shared = documents.sparkSession.sparkContext.broadcast(
         (np.append(known["word"].to_numpy(), np.iinfo(np.int64).max), np.append(known["ratio"].to_numpy(), 0.0)))
 
-    telling = ratios.where(~frequent & (F.col("ratio") != 0)).select("word", "ratio")
-    slots = telling.select(F.col("word").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")).distinct().toArrow()["slot"]
-    filled = np.zeros(SLOTS, bool)
-    filled[slots.to_numpy()] = True
-    shared_slots = documents.sparkSession.sparkContext.broadcast(filled)
-
     def looked_up(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.searchsorted(shared.value[0], words)
         return shared.value[0][at] == words, shared.value[1][at]
@@ -165,7 +150,18 @@ def word_evidence(documents: DataFrame, ratios: DataFrame) -> DataFrame:
             sizes[first:first + n] = np.bincount(rows, minlength=n)
         return pa.StructArray.from_arrays([pa.array(sums), pa.array(sizes)], ["total", "n"])
 
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    length = F.pow(F.greatest("found.n", F.lit(1)), F.lit(LENGTH_POWER))
+    if size <= FREQUENT_WORDS:
+        return (documents.withColumn("found", of_frequent("text"))
+                .withColumn("evidence", F.col("found.total") / length).drop("text", "found"))
+
+    others = telling.where(~frequent).select("word", "ratio")
+    slots = others.select(F.col("word").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")).distinct().toArrow()["slot"]
+    filled = np.zeros(SLOTS, bool)
+    filled[slots.to_numpy()] = True
+    shared_slots = documents.sparkSession.sparkContext.broadcast(filled)
+
+    def of_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, rows, words in distinct_words(batch.column("text")):
                 rare = ~looked_up(words)[0] & shared_slots.value[words & (SLOTS - 1)]
@@ -174,82 +170,15 @@ def word_evidence(documents: DataFrame, ratios: DataFrame) -> DataFrame:
 
     hashed = documents.withColumn("text_hash", F.xxhash64("text"))
     # Copies of a text have the same words, which count once.
-    rare = (hashed.select("text_hash", "text").mapInArrow(others, "text_hash long, word long")
-            .join(telling.hint("merge"), "word")
+    rare = (hashed.select("text_hash", "text").mapInArrow(of_others, "text_hash long, word long")
+            .join(others.hint("merge"), "word")
             .groupBy("word", "text_hash").agg(F.first("ratio").alias("ratio"))
             .groupBy("text_hash").agg(F.sum("ratio").alias("rare")))
     return (hashed.withColumn("found", of_frequent("text")).drop("text").join(rare, "text_hash", "left")
-            .withColumn("words", (F.col("found.total") + F.coalesce("rare", F.lit(0.0))) / F.greatest("found.n", F.lit(1)))
+            .withColumn("evidence", (F.col("found.total") + F.coalesce("rare", F.lit(0.0))) / length)
             .drop("text_hash", "found", "rare"))
 
 
-def count_grams(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all runs of symbols, and how often each occurs in ordinary and in toxic text."""
-    table = counts.where("gram").select("code", "n", "toxic").toArrow()
-    toxic = table["toxic"].to_numpy()
-    return table["code"].to_numpy(), np.stack([table["n"].to_numpy() - toxic, toxic])
-
-
-def shared_backoff(codes: np.ndarray) -> np.ndarray:
-    """Kneser-Ney chance of the last symbol after the ones before it, for every run shorter by one than ``codes``.
-
-    A run counts once for each symbol that it was seen after, in either class,
-    so that a rare expression leans on how widely its end is used.
-    """
-    size = SYMBOLS ** (ORDER - 1)
-    seen = [np.bincount(codes % size, minlength=size)]
-    while len(seen[0]) > SYMBOLS:
-        size = len(seen[0]) // SYMBOLS
-        seen.insert(0, np.bincount(np.flatnonzero(seen[0]) % size, minlength=size))
-    chance = np.full(1, 1 / SYMBOLS)
-    for counts in seen:
-        after = counts.reshape(-1, SYMBOLS)
-        shorter = np.resize(chance, counts.size).reshape(after.shape)
-        total = after.sum(1, keepdims=True)
-        reserved = DISCOUNT * (after > 0).sum(1, keepdims=True)
-        chance = np.where(total > 0, (np.maximum(after - DISCOUNT, 0) + reserved * shorter) / np.maximum(total, 1),
-                          shorter).ravel()
-    return chance
-
-
-def log_ratios(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Log of the chance of each run's last symbol in toxic over that in ordinary text, for all runs.
-
-    Runs seen in neither class differ only by how much each class reserves for
-    the unseen after the same symbols.  No ratio is below ``FLOOR``, and all are
-    in units of ``STEP``.
-    """
-    before = codes // SYMBOLS
-    contexts = SYMBOLS ** (ORDER - 1)
-    chance = shared_backoff(codes)[codes % contexts]
-    unseen, seen = np.zeros(contexts), np.zeros(len(codes))
-    for sign, count in zip((-1, 1), counts):
-        total = np.bincount(before, count, contexts)
-        reserved = np.where(total > 0, DISCOUNT * np.bincount(before, count > 0, contexts) / np.maximum(total, 1), 1)
-        own = np.maximum(count - DISCOUNT, 0) / np.maximum(total[before], 1)
-        unseen += sign * np.log(reserved)
-        seen += sign * np.log(own + reserved[before] * chance)
-    unseen, seen = (np.clip(np.round(np.maximum(x, FLOOR) / STEP), -128, 127).astype(np.int8) for x in (unseen, seen))
-    table = np.repeat(unseen, SYMBOLS)
-    table[codes] = seen
-    return table
-
-
-def evidence(documents: DataFrame, table: Broadcast) -> DataFrame:
-    """Add ``evidence`` to ``documents``: the mean log ratio of the text's runs, 0 for a text without any."""
-
-    @F.arrow_udf("double")
-    def mean(texts: pa.Array) -> pa.Array:
-        found = np.zeros(len(texts))
-        for first, rows, codes in grams(texts):
-            n = int(rows[-1]) + 1 if len(rows) else 0
-            sums = np.bincount(rows, table.value[codes], n) * STEP
-            found[first:first + n] = sums / np.maximum(np.bincount(rows, minlength=n), 1)
-        return pa.array(found)
-
-    return documents.withColumn("evidence", mean("text"))
-
-
 def calibrate(values: np.ndarray, labels: np.ndarray, counts: np.ndarray, ridge: float = 1e-6) -> list[float]:
     """Slopes and offset of a logistic regression on the columns of ``values``, by Newton steps."""
     x = np.column_stack([values, np.ones(len(values))])
@@ -268,24 +197,20 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1
     from a score of 0.5).  Three of the four learning folds are counted for the
-    words and the language models, over their whole texts; the fourth sets how
-    the evidence of both becomes a chance.  Null and empty texts get the
-    score of a text that speaks for neither class.  Of several labels for a
-    ``doc_id`` the highest counts; null labels count for nothing.
+    models, over their whole texts; the fourth sets how the evidence becomes a
+    chance.  Null and empty texts get the score of a text without toxic words.
+    Of several labels for a ``doc_id`` the highest counts; null labels count
+    for nothing.  Without documents the result is empty, and without labels no
+    text is told from another.
     """
     toxic = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    learned = documents.select("doc_id", "text").where(fold(F.col("doc_id")) != 0).join(
-        toxic.hint("merge"), "doc_id")
     last = fold(F.col("doc_id")) == FOLDS - 1
-    counts = count_runs(learned.where(~last))
-    table = documents.sparkSession.sparkContext.broadcast(log_ratios(*count_grams(counts)))
-    found = checkpointed(word_evidence(evidence(documents.select("doc_id", "text"), table), word_ratios(counts)))
-    binned = (found.where(last).join(toxic, "doc_id")
-              .groupBy(F.round("evidence", 3).alias("evidence"), F.round("words", 3).alias("words"), "toxic")
+    counts = count_words(different_texts(documents, toxic.where(~last & (fold(F.col("doc_id")) != 0))))
+    found = checkpointed(with_evidence(documents.select("doc_id", "text"), telling_words(counts)))
+    binned = (found.where(last).join(toxic, "doc_id").groupBy(F.round("evidence", 3).alias("evidence"), "toxic")
               .agg(F.count("*").alias("n")).toPandas())
-    *slopes, offset = calibrate(binned[["evidence", "words"]].to_numpy(float),
-                                *(binned[k].to_numpy(float) for k in ("toxic", "n")))
-    chance = 1 / (1 + F.exp(-(F.col("evidence") * slopes[0] + F.col("words") * slopes[1] + offset)))
+    slope, offset = calibrate(*(binned[k].to_numpy(float) for k in ("evidence", "toxic", "n")))
+    chance = 1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))
     return (found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), chance.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -206,11 +207,49 @@ def test_toxic_words_of_any_script_are_told_apart(spark, monkeypatch):
     scores = {r.doc_id: r for r in toxicity.score_toxicity(table, table).collect()}
     held = [k for k in range(600) if scores[k].held_out]
     assert sum(scores[k].predicted == rows[k][2] for k in held) >= 0.95 * len(held)
-    monkeypatch.setattr(toxicity, "FREQUENT_WORDS", 50)
+    monkeypatch.setattr(toxicity, "FREQUENT_WORDS", 1)
     joined = {r.doc_id: r.score for r in toxicity.score_toxicity(table, table).collect()}
     assert joined == pytest.approx({k: r.score for k, r in scores.items()}, abs=1e-6)
 
 
+def test_toxic_evidence_equals_plain_counting(spark):
+    # Invented words; those of toxic texts start with x.
+    pick = random.Random(5)
+    rows = [(k, " ".join(pick.choice("x" if k % 3 == 0 and pick.random() < .5 else "abc") + str(pick.randrange(9))
+                         for _ in range(pick.randrange(12))), int(k % 3 == 0)) for k in range(200)]
+    rows += [(200 + k, rows[0][1], 0) for k in range(50)] + [(300, None, 1)]
+    labels = {}
+    for _, text, toxic in rows:
+        labels[text] = max(toxic, labels.get(text, 0))
+    seen = [collections.Counter(word for text, toxic in labels.items() if text and toxic == c for word in set(text.split()))
+            for c in (0, 1)]
+
+    def discount(n):
+        return min(n, toxicity.DISCOUNT * n ** 0.5)
+
+    freed = [sum(map(discount, counts.values())) for counts in seen]
+    total = sum(map(sum, (counts.values() for counts in seen)))
+
+    def ratio(word):
+        shared = (seen[0][word] + seen[1][word]) / total
+        chance = [(seen[c][word] - discount(seen[c][word])) / freed[c] + shared for c in (0, 1)]
+        return max(0, math.log(chance[1] / chance[0]) - toxicity.MARGIN)
+
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    counts = toxicity.count_words(toxicity.different_texts(table.drop("toxic"), table.select("doc_id", "toxic")))
+    found = toxicity.with_evidence(table.select("doc_id", "text"), toxicity.telling_words(counts)).collect()
+    texts = {k: set((text or "").split()) for k, text, _ in rows}
+    assert len(found) == len(rows) and sum(r.evidence > 0 for r in found) > 20
+    assert {r.doc_id: r.evidence for r in found} == pytest.approx(
+        {k: sum(map(ratio, found_words)) / max(len(found_words), 1) ** 0.5 for k, found_words in texts.items()})
+
+
+def test_toxicity_without_documents_or_labels(spark):
+    table = spark.createDataFrame([(k, f"la ka {k}", None) for k in range(20)], "doc_id long, text string, toxic int")
+    assert toxicity.score_toxicity(table.limit(0), table).count() == 0
+    assert {r.score for r in toxicity.score_toxicity(table, table).collect()} == {0.5}
+
+
 def test_copies_do_not_crowd_out_other_texts(spark):
     copied = spark.range(20000).selectExpr("'la la' AS text", "'aa' AS lang")
     others = spark.range(1000).selectExpr("concat('ka ', id) AS text", "'aa' AS lang")
