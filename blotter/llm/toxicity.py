@@ -205,7 +205,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     toxic = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     last = fold(F.col("doc_id")) == FOLDS - 1
-    counts = count_words(different_texts(documents, toxic.where(~last & (fold(F.col("doc_id")) != 0))))
+    learned = documents.where(fold(F.col("doc_id")).between(1, FOLDS - 2))
+    counts = count_words(different_texts(learned, toxic))
     found = checkpointed(with_evidence(documents.select("doc_id", "text"), telling_words(counts)))
     binned = (found.where(last).join(toxic, "doc_id").groupBy(F.round("evidence", 3).alias("evidence"), "toxic")
               .agg(F.count("*").alias("n")).toPandas())
