@@ -3,9 +3,11 @@
 import datetime as dt
 import random
 
+import pyarrow as pa
 import pytest
 
 from blotter.functions.components import connected_components
+from blotter.operators import series
 from blotter.operators.series import crime_series
 from blotter.schema import CRIME
 from tests.fixtures import bag, descriptions
@@ -66,3 +68,20 @@ def test_a_long_chain_is_one_series_and_no_crimes_give_none(spark, scratch):
 def test_components_take_loops_and_repeated_links(spark, scratch):
     links = spark.createDataFrame([(5, 5), (1, 2), (2, 1), (2, 3), (3, 4), (9, 8)], "a long, b long")
     assert bag(connected_components(links, f"{scratch}/components")) == [(2, 1), (3, 1), (4, 1), (9, 8)]
+
+
+def test_crimes_packed_closely_need_few_links_between_tiles(spark, scratch):
+    grid = [("03/01/2012", "QUEENS", 300 * x, 300 * y, 1, 1) for x in range(40) for y in range(40)]
+    found = crime_series(spark.createDataFrame(grid, CRIME), descriptions(spark, LABELS), f"{scratch}/grid")
+    assert [r.n_crimes for r in found.collect()] == [len(grid)]
+    assert spark.read.parquet(f"{scratch}/grid/components/round-0").count() < len(grid) / 2
+
+
+def test_tiles_are_cut_the_same_way_however_rows_arrive(monkeypatch):
+    monkeypatch.setattr(series, "ROWS", 5)
+    rows = pa.table({"kind": [1] * 4 + [2] * 16, "tile_x": [0] * 3 + [1] * 17})
+    tables = list(series.whole_tiles(iter(rows.to_batches(max_chunksize=2)), ["kind", "tile_x"]))
+    assert len(tables) > 1 and pa.concat_tables([t.drop_columns("tile") for t in tables]).equals(rows)
+    ends = [t.slice(len(t) - 1).to_pylist()[0] for t in tables]
+    starts = [t.slice(0, 1).to_pylist()[0] for t in tables]
+    assert all((a["kind"], a["tile_x"]) != (b["kind"], b["tile_x"]) for a, b in zip(ends, starts[1:]))
