@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import calendar_days, file_name_of, in_range, in_year, near_range, year_range
@@ -23,6 +23,9 @@ from blotter.sources.text_files import write_text_files
 # The columns of a labelled crime that fill its four document fields.
 LABELS = ("borough", "description", "desc_specificity", "jurisdiction")
 
+# Crimes of a document in the round trip, about 100 KB.
+CRIMES_PER_DOCUMENT = 500
+
 
 def labelled_counts(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """``day, borough, ids, labels, n``: crimes with a day whose both ids exist.
@@ -97,18 +100,47 @@ def document_parts(crimes: DataFrame, descriptions: DataFrame, jurisdictions: Da
 
 
 def export_days(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
-                start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+                start: dt.date | None = None, end: dt.date | None = None,
+                crimes_per_document: int | None = None) -> DataFrame:
     """``date, file_name, xml`` for every day from ``start`` to ``end`` inclusive.
 
     A missing bound is the first or last day on record.  Each document is one
-    value; :func:`write_days` writes documents of any size.
+    value; :func:`write_days` writes documents of any size.  A day with more
+    than ``crimes_per_document`` crimes has several documents, with numbered names.
     """
     days = recorded_range(crimes, start, end)
     parts = document_parts(crimes, descriptions, jurisdictions, *(days or (dt.date.min, dt.date.min)))
     texts = F.transform(F.sort_array(F.collect_list(F.struct("place", "text", F.col("n").cast("int").alias("n")))),
                         lambda part: F.repeat(part["text"], part["n"]))
-    return parts.where(F.lit(days is not None)).groupBy("date").agg(F.array_join(texts, "").alias("xml")).select(
-        "date", file_name_of(F.col("date")).alias("file_name"), "xml")
+    parts = parts.where(F.lit(days is not None))
+    if crimes_per_document is None:
+        return parts.groupBy("date").agg(F.array_join(texts, "").alias("xml")).select(
+            "date", file_name_of(F.col("date")).alias("file_name"), "xml")
+    # The texts are short until they are repeated, so their size does not tell how many tasks they need.
+    tasks = int(crimes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = split_days(parts, crimes_per_document).repartition(tasks, "date", "number")
+    name = file_name_of(F.col("date"))
+    return numbered.groupBy("date", "number").agg(F.array_join(texts, "").alias("xml")).select(
+        "date", F.when(F.col("number") == 0, name).otherwise(
+            F.concat(F.regexp_replace(name, "[.]xml$", "-"), F.col("number") + 1, F.lit(".xml"))).alias("file_name"), "xml")
+
+
+def split_days(parts: DataFrame, crimes_per_document: int) -> DataFrame:
+    """``document_parts`` with the ``number`` of the document, from 0, that each part goes to.
+
+    Crimes fill one document after another, copies of a crime too; every document has a start and an end.
+    """
+    is_crime = F.col("place.section") == 1
+    crimes = F.when(is_crime, F.col("n")).otherwise(0)
+    day = Window.partitionBy("date")
+    before = F.sum(crimes).over(day.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - crimes
+    placed = parts.select("*", F.when(is_crime, before).otherwise(0).alias("first"),
+                          F.when(is_crime, before + F.col("n")).otherwise(F.greatest(F.sum(crimes).over(day), F.lit(1))).alias("after"))
+    size = F.lit(crimes_per_document)
+    number = F.explode(F.sequence(F.floor(F.col("first") / size), F.floor((F.col("after") - 1) / size)))
+    here = F.least("after", (F.col("number") + 1) * size) - F.greatest("first", F.col("number") * size)
+    return placed.withColumn("number", number).select(
+        "date", "number", "place", "text", F.when(is_crime, here).otherwise(1).alias("n"))
 
 
 def write_days(crimes: DataFrame, descriptions: DataFrame, jurisdictions: DataFrame,
@@ -137,7 +169,9 @@ def export_import_roundtrip(crimes: DataFrame, descriptions: DataFrame, jurisdic
 
     The exported documents are parsed back by the import code itself, labels
     are resolved to the lowest matching id, and the two sides are compared by
-    one grouped count over their union (NULL keys group together).
+    one grouped count over their union (NULL keys group together).  Long days are
+    exported as several documents, since parsing one takes time that grows with
+    the square of its crimes.
     """
     if start.year != end.year:
         raise ValueError("the round trip covers dates within one year")
@@ -145,7 +179,7 @@ def export_import_roundtrip(crimes: DataFrame, descriptions: DataFrame, jurisdic
     exported = (exportable(crimes, descriptions, jurisdictions, start, end)
                 .select(F.col("day").alias("date"), "borough", "crime_description_id", "jurisdiction_id",
                         F.col("n").alias("e"), F.lit(0).cast("long").alias("i")))
-    documents = export_days(crimes, descriptions, jurisdictions, start, end).select(
+    documents = export_days(crimes, descriptions, jurisdictions, start, end, CRIMES_PER_DOCUMENT).select(
         F.col("file_name").alias("path"), F.col("xml").alias("content"),
         F.current_timestamp().alias("modified_at"))
     imported = import_days(documents, descriptions, jurisdictions, start.year).select(

@@ -369,3 +369,23 @@ def test_positional_children_edge_cases(spark):
     assert got[0] == ["", "A & B", "", "Z", "extra"]
     assert not got[1]
     assert got[2] == ["1", "<raw>", " s ", "é"]
+
+
+def test_long_days_are_split_into_documents_that_import_the_same(spark):
+    c, d, j = crimes(spark), descriptions(spark), jurisdictions(spark)
+    c = c.unionByName(c).unionByName(c)
+    days = D(2012, 1, 14), D(2012, 1, 16)
+
+    def documents(*size):
+        out = export.export_days(c, d, j, *days, *size).collect()
+        return {r.file_name: r.xml for r in out}
+
+    def rows(docs):
+        return bag(ingest.import_days(frame(spark, docs.items()), d, j, 2012).drop("path"))
+
+    whole, split = documents(), documents(4)
+    n = {name: xml.count("<crime>") for name, xml in whole.items()}
+    assert max(n.values()) > 8 and min(n.values()) == 0
+    assert len(split) == sum(max(1, -(-k // 4)) for k in n.values()) and whole.keys() < split.keys()
+    assert max(xml.count("<crime>") for xml in split.values()) == 4
+    assert rows(split) == rows(whole)
