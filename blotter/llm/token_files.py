@@ -151,8 +151,10 @@ def frequency_ranks(ids: DataFrame, dtype: str) -> np.ndarray:
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for row in batch.column("ids"):
-                found = np.bincount(np.frombuffer(row.as_buffer(), dtype), minlength=len(counts))
+            # Many rows at once, as each count goes over the whole vocabulary.
+            rows = np.frombuffer(b"".join(batch.column("ids").to_pylist()), dtype)
+            for at in range(0, len(rows), BLOCK_IDS):
+                found = np.bincount(rows[at:at + BLOCK_IDS], minlength=len(counts))
                 found[:len(counts)] += counts
                 counts = found
         used = np.flatnonzero(counts)
