@@ -52,6 +52,20 @@ def test_entry_stream_survives_restart(spark, scratch):
     assert spark.read.parquet(f"{out}/quarantine").count() == 2
 
 
+def test_keys_seen_by_a_stream_are_kept_on_disk(spark, scratch):
+    store = stream_ingest.STATE_STORE
+    before = spark.conf.get(store, None)
+    # A made-up entry.
+    entry = (1, dt.datetime(2012, 5, 7), "05/06/2012", "1", "2", "1")
+    land(spark.createDataFrame([entry], CRIME_ENTRIES), f"{scratch}/landing", 1)
+    run_until_done(stream_ingest.insert_crimes_stream(
+        parquet_stream(spark, f"{scratch}/landing", CRIME_ENTRIES), f"{scratch}/crime", f"{scratch}/results",
+        f"{scratch}/quarantine", f"{scratch}/checkpoint", available_now=True))
+    offsets = "".join(row.value for row in spark.read.text(f"{scratch}/checkpoint/offsets/0").collect())
+    assert "RocksDBStateStoreProvider" in offsets
+    assert spark.conf.get(store, None) == before
+
+
 def test_replayed_batch_is_not_written_twice(spark, scratch):
     rows = crimes(spark)
     write_batch(rows, f"{scratch}/t", 7)
